@@ -121,7 +121,8 @@ def fct_supplier_performance(shipments: DataFrame) -> DataFrame:
 def _inventory_by_warehouse(stock: DataFrame) -> DataFrame:
     return stock.where(F.col("warehouse_id").isNotNull()).groupBy("warehouse_id").agg(
         F.count(F.lit(1)).alias("inventory_rows"),
-        F.avg("inventory_value").cast("double").alias("avg_inventory_value"),
+        # Exact decimal sum over the count: avg() on a decimal would round to 6 places first.
+        (F.sum("inventory_value").cast("double") / F.count("inventory_value")).alias("avg_inventory_value"),
         F.avg("quantity_available").cast("double").alias("avg_inventory_units"),
     )
 

@@ -1,6 +1,6 @@
 -- uses: dim_warehouses, inventory_stock_status, store_warehouse_map, sales_enriched
 WITH inv AS (
-  SELECT warehouse_id, CAST(avg(inventory_value) AS DOUBLE) AS avg_inventory_value,
+  SELECT warehouse_id, CAST(sum(inventory_value) AS DOUBLE) / count(inventory_value) AS avg_inventory_value,
          CAST(avg(quantity_available) AS DOUBLE) AS avg_inventory_units
   FROM inventory_stock_status GROUP BY warehouse_id
 ),
