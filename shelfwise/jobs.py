@@ -260,22 +260,30 @@ def source_freshness(spark: SparkSession, tables_dir: str, now: dt.datetime = DE
     return quality.raw_freshness(_model(spark, tables_dir), now)
 
 
-def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quality_report(_model(spark, tables_dir))
+def quality_report(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
+    """All 65 declared checks; shared intermediates are stored once under ``work_root`` first."""
+    model = _model(spark, tables_dir)
+    model.materialize(work_root or fresh_dir(spark, "quality"))
+    return quality.quality_report(model)
 
 
 # publishing
 def publish_marts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Write the nine marts under ``root`` (fresh under the shared folder when not given)."""
-    return publish(_model(spark, tables_dir).marts(), root or fresh_dir(spark, "marts"))
+    root = root or fresh_dir(spark, "marts")
+    model = _model(spark, tables_dir)
+    model.materialize(f"{root}/work")
+    return publish(model.marts(), root)
 
 
 def quality_gated_publish(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run every declared check and publish the marts only when no error-level check fails."""
-    return gated(_model(spark, tables_dir), root or fresh_dir(spark, "marts"))
+    root = root or fresh_dir(spark, "marts")
+    model = _model(spark, tables_dir)
+    model.materialize(f"{root}/work")
+    return gated(model, root)
 
 
 def star_schema_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stage, deduplicate, snapshot history, enrich, aggregate and store the nine marts."""
     return build_star_schema(spark, tables_dir, root or fresh_dir(spark, "star"))
-

@@ -13,6 +13,7 @@ the frames it depends on, and Catalyst plans the chain as one query:
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -220,6 +221,37 @@ class SupplyChain:
             self.inventory_stock_status, self.store_warehouse_map, self.dim_stores, self.sales_enriched
         )
 
+    # Frames worth storing once when several results read them, in dependency order.
+    SHARED_LEVELS = (
+        ("dedup_sales", "dedup_inventory", "dedup_shipments"),
+        ("sales_enriched", "inventory_stock_status", "shipments_enriched", "supplier_deliveries", "store_warehouse_map"),
+        ("demand_trends",),
+    )
+
+    def materialize(self, root: str, levels=None, parallelism: int = 4, histories: bool = True) -> None:
+        """Store the histories and shared frames under ``root`` and read them back.
+
+        Every later frame then reads the stored files: a shared frame is
+        computed once rather than once per action, and a lost executor
+        re-reads files instead of recomputing the lineage behind them. The
+        writes of one level are independent and run as concurrent Spark jobs.
+        """
+        root = root.rstrip("/")
+
+        def store(name: str, df: DataFrame) -> DataFrame:
+            df.write.parquet(f"{root}/{name}")
+            return self.spark.read.parquet(f"{root}/{name}")
+
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            if histories:
+                entities = (PRODUCT, STORE, SUPPLIER, WAREHOUSE)
+                stored = pool.map(lambda e: store(f"{e.name}_history", self.history(e)), entities)
+                self._histories.update(zip(entities, stored))
+            for level in levels or self.SHARED_LEVELS:
+                frames = {name: getattr(self, name) for name in level}
+                for name, df in zip(frames, pool.map(lambda n: store(n, frames[n]), frames)):
+                    self.use(name, df)
+
     MARTS = (
         "dim_dates", "dim_products", "dim_stores", "dim_suppliers", "dim_warehouses",
         "fct_product_stockouts", "fct_supplier_performance", "fct_regional_sales_demand",
