@@ -10,6 +10,7 @@ checks.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -272,7 +273,7 @@ def publish_marts(spark: SparkSession, tables_dir: str, root: str | None = None)
     """Write the nine marts under ``root`` (fresh under the shared folder when not given)."""
     root = root or fresh_dir(spark, "marts")
     model = _model(spark, tables_dir)
-    model.materialize(f"{root}/work")
+    model.materialize(f"{root}/work/{uuid.uuid4().hex}")
     return publish(model.marts(), root)
 
 
@@ -280,7 +281,7 @@ def quality_gated_publish(spark: SparkSession, tables_dir: str, root: str | None
     """Run every declared check and publish the marts only when no error-level check fails."""
     root = root or fresh_dir(spark, "marts")
     model = _model(spark, tables_dir)
-    model.materialize(f"{root}/work")
+    model.materialize(f"{root}/work/{uuid.uuid4().hex}")
     return gated(model, root)
 
 
