@@ -232,6 +232,10 @@ def supplier_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _model(spark, tables_dir).supplier_scorecard
 
 
+def supplier_lead_time_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model(spark, tables_dir).supplier_lead_time_trend
+
+
 def carrier_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _model(spark, tables_dir).carrier_reliability
 

@@ -17,22 +17,35 @@ from pyspark.sql import types as T
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """Payload bytes of ``df``: text lengths plus fixed widths, summed over rows."""
-    parts = []
+def row_bytes(df: DataFrame):
+    """A column with the payload bytes of each row: text lengths plus fixed widths."""
+    total = F.lit(0).cast("long")
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            parts.append(F.coalesce(F.octet_length(c), F.lit(0)).cast("long") + F.lit(8))
+            total = total + F.coalesce(F.octet_length(c), F.lit(0)).cast("long") + F.lit(8)
         else:
-            parts.append(F.lit(16 if isinstance(field.dataType, T.DecimalType) else 8))
+            total = total + F.lit(16 if isinstance(field.dataType, T.DecimalType) else 8)
+    return total
+
+
+def byte_totals(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Measured payload bytes of several frames, computed in one Spark job."""
+    parts = [
+        df.agg(F.coalesce(F.sum(row_bytes(df)), F.lit(0)).alias("bytes")).select(F.lit(name).alias("name"), "bytes")
+        for name, df in frames.items()
+    ]
     if not parts:
-        return 0
-    row = F.lit(0).cast("long")
-    for p in parts:
-        row = row + p
-    total = df.agg(F.coalesce(F.sum(row), F.lit(0)).alias("b")).first()
-    return int(total["b"])
+        return {}
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r["name"]: int(r["bytes"]) for r in union.collect()}
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Payload bytes of ``df``: text lengths plus fixed widths, summed over rows."""
+    return byte_totals({"df": df})["df"]
 
 
 def fits_broadcast(df: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:

@@ -9,11 +9,13 @@ equals a lookup in ``dim_dates`` without a join.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import date_key, day_difference, flag
-from shelfwise.operators.asof import point_in_time_join
+from shelfwise.operators.asof import point_in_time_join as _pit
 
 SALES_COLUMNS = [
     "date_sk", "sales_date", "transaction_id", "store_id", "store_name", "region", "store_city",
@@ -43,23 +45,40 @@ DELIVERY_COLUMNS = [
 ]
 
 
+def _lookup(broadcast: Mapping[str, bool] | None, bounds: str):
+    """A point-in-time join whose broadcast choice for each history comes from ``broadcast``.
+
+    ``broadcast`` maps a lookup key ('product_id', 'store_id', ...) to a
+    decision made from a measured size bound; a missing key measures the
+    history itself.
+    """
+    decided = dict(broadcast or {})
+
+    def join(facts, history, key, at, attributes):
+        return _pit(facts, history, key, at, attributes, bounds=bounds, broadcast=decided.get(key))
+
+    return join
+
+
 def net_amount(amount: str = "sale_amount", discount: str = "discount_pct"):
     """``amount * (1 - discount)``, a NULL discount counting as none: ``decimal(26,4)``."""
     return F.col(amount) * (F.lit(1) - F.coalesce(F.col(discount), F.lit(0).cast("decimal(12,2)")))
 
 
-def sales_enriched(sales: DataFrame, products: DataFrame, stores: DataFrame, bounds: str = "half_open") -> DataFrame:
+def sales_enriched(
+    sales: DataFrame, products: DataFrame, stores: DataFrame, bounds: str = "half_open",
+    broadcast: Mapping[str, bool] | None = None,
+) -> DataFrame:
     """Each sale with the store and product versions valid at its timestamp and its net amount."""
     at = "transaction_timestamp"
-    facts = point_in_time_join(
+    join = _lookup(broadcast, bounds)
+    facts = join(
         sales, stores, "store_id", at,
         {"store_name": "store_name", "region": "region", "store_city": "city", "store_state": "state"},
-        bounds=bounds,
     )
-    facts = point_in_time_join(
+    facts = join(
         facts, products, "product_id", at,
         {"product_name": "product_name", "product_category": "category", "brand": "brand"},
-        bounds=bounds,
     )
     sales_date = F.to_date(F.col(at))
     return facts.select(
@@ -72,7 +91,8 @@ def sales_enriched(sales: DataFrame, products: DataFrame, stores: DataFrame, bou
 
 
 def inventory_stock_status(
-    inventory: DataFrame, products: DataFrame, warehouses: DataFrame, bounds: str = "half_open"
+    inventory: DataFrame, products: DataFrame, warehouses: DataFrame, bounds: str = "half_open",
+    broadcast: Mapping[str, bool] | None = None,
 ) -> DataFrame:
     """Each count flagged as stockout / below threshold and valued at the price valid that day.
 
@@ -80,14 +100,11 @@ def inventory_stock_status(
     NULL operands give 0 flags and a NULL value.
     """
     at = "snapshot_date"
-    facts = point_in_time_join(
-        inventory, warehouses, "warehouse_id", at,
-        {"warehouse_city": "city", "warehouse_state": "state"}, bounds=bounds,
-    )
-    facts = point_in_time_join(
+    join = _lookup(broadcast, bounds)
+    facts = join(inventory, warehouses, "warehouse_id", at, {"warehouse_city": "city", "warehouse_state": "state"})
+    facts = join(
         facts, products, "product_id", at,
         {"product_name": "product_name", "product_category": "category", "brand": "brand", "unit_price": "unit_price"},
-        bounds=bounds,
     )
     qty = F.col("quantity_available")
     return facts.select(
@@ -108,14 +125,13 @@ def _delivery_measures():
     }
 
 
-def _with_supplier(facts: DataFrame, products: DataFrame, suppliers: DataFrame, product_attrs: dict, bounds: str) -> DataFrame:
+def _with_supplier(facts: DataFrame, products: DataFrame, suppliers: DataFrame, product_attrs: dict, join) -> DataFrame:
     """Product version at the shipment date, then the supplier version of that product's supplier."""
     at = "shipment_date"
-    facts = point_in_time_join(facts, products, "product_id", at, {**product_attrs, "supplier_id": "supplier_id"}, bounds=bounds)
-    return point_in_time_join(
+    facts = join(facts, products, "product_id", at, {**product_attrs, "supplier_id": "supplier_id"})
+    return join(
         facts, suppliers, "supplier_id", at,
         {"supplier_name": "supplier_name", "supplier_country": "country", "supplier_category": "category"},
-        bounds=bounds,
     )
 
 
@@ -126,6 +142,7 @@ def shipments_enriched(
     stores: DataFrame,
     warehouses: DataFrame,
     bounds: str = "half_open",
+    broadcast: Mapping[str, bool] | None = None,
 ) -> DataFrame:
     """Each shipment with warehouse, store, product and supplier as of its shipment date.
 
@@ -133,14 +150,12 @@ def shipments_enriched(
     expected; undelivered is not on time) and lead time (actual - shipped).
     """
     at = "shipment_date"
-    facts = point_in_time_join(
-        shipments, warehouses, "warehouse_id", at,
-        {"warehouse_city": "city", "warehouse_state": "state"}, bounds=bounds,
-    )
-    facts = point_in_time_join(facts, stores, "store_id", at, {"store_name": "store_name", "region": "region"}, bounds=bounds)
+    join = _lookup(broadcast, bounds)
+    facts = join(shipments, warehouses, "warehouse_id", at, {"warehouse_city": "city", "warehouse_state": "state"})
+    facts = join(facts, stores, "store_id", at, {"store_name": "store_name", "region": "region"})
     facts = _with_supplier(
         facts, products, suppliers,
-        {"product_name": "product_name", "product_category": "category", "brand": "brand"}, bounds,
+        {"product_name": "product_name", "product_category": "category", "brand": "brand"}, join,
     )
     measures = _delivery_measures()
     return facts.select(
@@ -151,10 +166,11 @@ def shipments_enriched(
 
 
 def supplier_deliveries(
-    shipments: DataFrame, products: DataFrame, suppliers: DataFrame, bounds: str = "half_open"
+    shipments: DataFrame, products: DataFrame, suppliers: DataFrame, bounds: str = "half_open",
+    broadcast: Mapping[str, bool] | None = None,
 ) -> DataFrame:
     """Each shipment with its supplier as of the shipment date and the same delivery measures."""
-    facts = _with_supplier(shipments, products, suppliers, {}, bounds)
+    facts = _with_supplier(shipments, products, suppliers, {}, _lookup(broadcast, bounds))
     measures = _delivery_measures()
     return facts.select(
         date_key("shipment_date").alias("date_sk"),

@@ -17,7 +17,9 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfwise.operators.sizing import DEFAULT_BROADCAST_BYTES, byte_totals
 from shelfwise.plans import dedup, dimensions, enrich, facts, reports
 from shelfwise.plans.history import PRODUCT, STORE, SUPPLIER, WAREHOUSE, MasterEntity, build_history
 from shelfwise.plans.staging import STAGERS
@@ -47,7 +49,9 @@ class SupplyChain:
         self.run_time = run_time
         self.bounds = bounds
         self._histories = dict(histories or {})
+        self._given = set(self._histories)
         self._raw = dict(raw or {})
+        self._broadcast: dict[str, bool] = {}
 
     def use(self, name: str, df: DataFrame) -> None:
         """Replace a derived frame, for example with a stored copy, for every model built after."""
@@ -98,12 +102,36 @@ class SupplyChain:
         return dedup.store_warehouse_map(self.dedup_shipments)
 
     # history
+    SOURCES = {"product": "products", "store": "store_locations", "supplier": "suppliers", "warehouse": "warehouses"}
+
     def history(self, entity: MasterEntity) -> DataFrame:
         if entity not in self._histories:
-            source = {"product": "products", "store": "store_locations", "supplier": "suppliers", "warehouse": "warehouses"}
-            self._histories[entity] = build_history(self.staged(source[entity.name]), entity)
+            self._histories[entity] = build_history(self.staged(self.SOURCES[entity.name]), entity)
         return self._histories[entity]
 
+    def broadcast_decisions(self, *entities: MasterEntity) -> dict[str, bool]:
+        """Whether each entity's history may be broadcast, keyed by its lookup column.
+
+        A replayed history has at most one version per raw row and each
+        version's text is a trimmed part of that row, so the raw master table
+        projected on the tracked columns bounds the history's size; measuring
+        it is one scan with no shuffle. A stored history is measured itself.
+        """
+        bounds = {}
+        for entity in entities:
+            if entity.key in self._broadcast:
+                continue
+            if entity in self._given:
+                bounds[entity.key] = self.history(entity)
+            else:
+                raw = self.raw(self.SOURCES[entity.name])
+                # A typed value or a validity time may be wider than its text: allow 16 bytes each on top.
+                widths = [F.lit(None).cast("decimal(38,0)").alias(f"__width_{i}") for i in range(len(entity.tracked) + 2)]
+                bounds[entity.key] = raw.select(entity.key, *entity.tracked, *widths)
+        for key, size in byte_totals(bounds).items():
+            self._broadcast[key] = size <= DEFAULT_BROADCAST_BYTES
+        return {e.key: self._broadcast[e.key] for e in entities}
+
     @property
     def products_history(self) -> DataFrame:
         return self.history(PRODUCT)
@@ -144,12 +172,16 @@ class SupplyChain:
     # enriched
     @cached_property
     def sales_enriched(self) -> DataFrame:
-        return enrich.sales_enriched(self.dedup_sales, self.products_history, self.stores_history, self.bounds)
+        return enrich.sales_enriched(
+            self.dedup_sales, self.products_history, self.stores_history, self.bounds,
+            self.broadcast_decisions(PRODUCT, STORE),
+        )
 
     @cached_property
     def inventory_stock_status(self) -> DataFrame:
         return enrich.inventory_stock_status(
-            self.dedup_inventory, self.products_history, self.warehouses_history, self.bounds
+            self.dedup_inventory, self.products_history, self.warehouses_history, self.bounds,
+            self.broadcast_decisions(PRODUCT, WAREHOUSE),
         )
 
     @cached_property
@@ -157,12 +189,14 @@ class SupplyChain:
         return enrich.shipments_enriched(
             self.dedup_shipments, self.products_history, self.suppliers_history,
             self.stores_history, self.warehouses_history, self.bounds,
+            self.broadcast_decisions(PRODUCT, SUPPLIER, STORE, WAREHOUSE),
         )
 
     @cached_property
     def supplier_deliveries(self) -> DataFrame:
         return enrich.supplier_deliveries(
-            self.dedup_shipments, self.products_history, self.suppliers_history, self.bounds
+            self.dedup_shipments, self.products_history, self.suppliers_history, self.bounds,
+            self.broadcast_decisions(PRODUCT, SUPPLIER),
         )
 
     # facts
@@ -207,6 +241,10 @@ class SupplyChain:
     def supplier_scorecard(self) -> DataFrame:
         return reports.supplier_scorecard(self.supplier_deliveries)
 
+    @cached_property
+    def supplier_lead_time_trend(self) -> DataFrame:
+        return reports.supplier_lead_time_trend(self.supplier_deliveries)
+
     @cached_property
     def carrier_reliability(self) -> DataFrame:
         return reports.carrier_reliability(self.shipments_enriched)

@@ -59,6 +59,31 @@ def supplier_scorecard(deliveries: DataFrame) -> DataFrame:
     return per_supplier.withColumn("rank", F.rank().over(by_gap).cast("int"))
 
 
+def supplier_lead_time_trend(deliveries: DataFrame) -> DataFrame:
+    """Weekly lead-time gap per supplier: is a supplier drifting later than it promises?
+
+    Delivered shipments with a known supplier and all three dates, grouped by
+    supplier and the Monday of the shipment's week: count, mean actual and
+    promised lead time in days, and their difference.
+    """
+    delivered = deliveries.where(
+        F.col("supplier_id").isNotNull()
+        & F.col("shipment_date").isNotNull()
+        & F.col("expected_delivery_date").isNotNull()
+        & F.col("actual_delivery_date").isNotNull()
+    )
+    actual = F.avg(day_difference("actual_delivery_date", "shipment_date"))
+    promised = F.avg(day_difference("expected_delivery_date", "shipment_date"))
+    return delivered.groupBy(
+        "supplier_id", F.date_trunc("week", F.col("shipment_date")).cast("date").alias("week_start")
+    ).agg(
+        F.count(F.lit(1)).alias("delivered_shipments"),
+        actual.alias("avg_actual_lead_time_days"),
+        promised.alias("avg_promised_lead_time_days"),
+        (actual - promised).alias("lead_time_gap_days"),
+    )
+
+
 def carrier_reliability(shipments: DataFrame) -> DataFrame:
     """Punctuality per carrier (trimmed text, case kept) over the whole period."""
     return shipments.groupBy(F.trim(F.col("carrier")).alias("carrier")).agg(*delivery_measures())
