@@ -20,7 +20,8 @@ from shelfwise.operators.asof import point_in_time_join
 from shelfwise.operators.dedup import latest_per_key
 from shelfwise.operators.history import current_versions as current_versions_of
 from shelfwise.plans import quality
-from shelfwise.plans.history import MASTER_ENTITIES, PRODUCT, HistoryStore, snapshot_versions
+from shelfwise.plans.history import PRODUCT, HistoryStore, snapshot_versions
+from shelfwise.plans.publish import apply_all
 from shelfwise.plans.model import SupplyChain
 from shelfwise.plans.publish import build_star_schema, publish_marts as publish, quality_gated_publish as gated
 from shelfwise.session import DEFAULT_RUN_TIME, fresh_dir
@@ -136,9 +137,7 @@ def snapshot_run(spark: SparkSession, tables_dir: str, store_root: str | None =
     """
     model = _model(spark, tables_dir)
     store = HistoryStore(spark, store_root or fresh_dir(spark, "history"))
-    source = {"product": "products", "store": "store_locations", "supplier": "suppliers", "warehouse": "warehouses"}
-    histories = {e: store.apply(model.staged(source[e.name]), e, until=until) for e in MASTER_ENTITIES}
-    return snapshot_versions(histories)
+    return snapshot_versions(apply_all(store, model, until=until))
 
 
 def dim_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
