@@ -13,7 +13,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.functions import date_key, surrogate_key, trim_spaces
 from shelfwise.operators.asof import point_in_time_join
