@@ -19,7 +19,7 @@ from shelfwise.operators.asof import point_in_time_join
 from shelfwise.operators.dedup import latest_per_key
 from shelfwise.operators.history import current_versions as current_versions_of
 from shelfwise.plans import quality
-from shelfwise.plans.history import PRODUCT, HistoryStore, snapshot_versions
+from shelfwise.plans.history import PRODUCT, STORE, HistoryStore, snapshot_versions
 from shelfwise.plans.publish import apply_all
 from shelfwise.plans.model import SupplyChain
 from shelfwise.plans.publish import build_star_schema, publish_marts as publish, quality_gated_publish as gated
@@ -166,6 +166,7 @@ def sales_store_as_of(spark: SparkSession, tables_dir: str, bounds: str = "half_
     joined = point_in_time_join(
         model.dedup_sales, model.stores_history, "store_id", "transaction_timestamp",
         {"region": "region"}, bounds=bounds, valid_from_as="valid_from",
+        broadcast=model.broadcast_decisions(STORE)["store_id"],
     )
     return joined.select("transaction_id", "store_id", "transaction_timestamp", "region", "valid_from")
 
@@ -230,6 +231,10 @@ def supplier_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _model(spark, tables_dir).supplier_scorecard
 
 
+def stockout_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model(spark, tables_dir).stockout_episodes
+
+
 def supplier_lead_time_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _model(spark, tables_dir).supplier_lead_time_trend
 

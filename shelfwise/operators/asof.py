@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.history import VALID_FROM, VALID_TO
-from shelfwise.operators.sizing import DEFAULT_BROADCAST_BYTES, fits_broadcast
+from shelfwise.operators.sizing import fits_broadcast
 
 # An open version's end, for the closed-bounds comparison.
 OPEN_END = dt.datetime(9999, 12, 31)
@@ -25,7 +25,7 @@ def point_in_time_join(
     bounds: str = "half_open",
     valid_from_as: str | None = None,
     broadcast: bool | None = None,
-    broadcast_limit_bytes: int = DEFAULT_BROADCAST_BYTES,
+    broadcast_limit_bytes: int | None = None,
 ) -> DataFrame:
     """Attach to each fact the version of its key valid at the fact's time ``at``.
 

@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Broadcast sides up to this many measured bytes; beyond it the join shuffles
-# and adaptive execution splits skewed partitions.
+# and adaptive execution splits skewed partitions. A session can change it
+# with the setting named by BROADCAST_LIMIT_CONF.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_LIMIT_CONF = "spark.shelfwise.broadcastLimitBytes"
+
+
+def broadcast_limit(spark) -> int:
+    """The session's broadcast limit in bytes."""
+    return int(spark.conf.get(BROADCAST_LIMIT_CONF, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def row_bytes(df: DataFrame):
@@ -48,6 +55,7 @@ def measured_bytes(df: DataFrame) -> int:
     return byte_totals({"df": df})["df"]
 
 
-def fits_broadcast(df: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """True when the measured payload of ``df`` is at most ``limit_bytes``."""
-    return measured_bytes(df) <= limit_bytes
+def fits_broadcast(df: DataFrame, limit_bytes: int | None = None) -> bool:
+    """True when the measured payload of ``df`` is at most ``limit_bytes`` (default: the session's limit)."""
+    limit = broadcast_limit(df.sparkSession) if limit_bytes is None else limit_bytes
+    return measured_bytes(df) <= limit

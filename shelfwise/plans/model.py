@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.sizing import DEFAULT_BROADCAST_BYTES, byte_totals
+from shelfwise.operators.sizing import broadcast_limit, byte_totals
 from shelfwise.plans import dedup, dimensions, enrich, facts, reports
 from shelfwise.plans.history import PRODUCT, STORE, SUPPLIER, WAREHOUSE, MasterEntity, build_history
 from shelfwise.plans.staging import STAGERS
@@ -128,8 +128,9 @@ class SupplyChain:
                 # A typed value or a validity time may be wider than its text: allow 16 bytes each on top.
                 widths = [F.lit(None).cast("decimal(38,0)").alias(f"__width_{i}") for i in range(len(entity.tracked) + 2)]
                 bounds[entity.key] = raw.select(entity.key, *entity.tracked, *widths)
+        limit = broadcast_limit(self.spark)
         for key, size in byte_totals(bounds).items():
-            self._broadcast[key] = size <= DEFAULT_BROADCAST_BYTES
+            self._broadcast[key] = size <= limit
         return {e.key: self._broadcast[e.key] for e in entities}
 
     @property
@@ -241,6 +242,10 @@ class SupplyChain:
     def supplier_scorecard(self) -> DataFrame:
         return reports.supplier_scorecard(self.supplier_deliveries)
 
+    @cached_property
+    def stockout_episodes(self) -> DataFrame:
+        return reports.stockout_episodes(self.inventory_stock_status)
+
     @cached_property
     def supplier_lead_time_trend(self) -> DataFrame:
         return reports.supplier_lead_time_trend(self.supplier_deliveries)

@@ -36,6 +36,36 @@ def top_stockout_products(stock: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def stockout_episodes(stock: DataFrame) -> DataFrame:
+    """Runs of consecutive days a product was out of stock in a warehouse.
+
+    Over stockout rows with a known warehouse, product and date: a run is a
+    maximal set of consecutive calendar days, so a day without a stockout
+    count ends it. Output ``warehouse_id, product_id, episode_start,
+    episode_end, stockout_days``. Days minus their position in the run is
+    constant within a run (gaps and islands), so one window per warehouse
+    and product, holding at most one row per day, finds every run.
+    """
+    out = stock.where(
+        (F.col("is_stockout") == 1)
+        & F.col("warehouse_id").isNotNull()
+        & F.col("product_id").isNotNull()
+        & F.col("snapshot_date").isNotNull()
+    ).select("warehouse_id", "product_id", "snapshot_date")
+    by_day = Window.partitionBy("warehouse_id", "product_id").orderBy("snapshot_date")
+    island = F.date_sub(F.col("snapshot_date"), F.row_number().over(by_day).cast("int"))
+    return (
+        out.withColumn("__island", island)
+        .groupBy("warehouse_id", "product_id", "__island")
+        .agg(
+            F.min("snapshot_date").alias("episode_start"),
+            F.max("snapshot_date").alias("episode_end"),
+            F.count(F.lit(1)).alias("stockout_days"),
+        )
+        .drop("__island")
+    )
+
+
 def supplier_scorecard(deliveries: DataFrame) -> DataFrame:
     """Suppliers ranked by how far mean actual lead time exceeds mean promised lead time.
 
