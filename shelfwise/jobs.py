@@ -280,7 +280,7 @@ def publish_marts(spark: SparkSession, tables_dir: str, root: str | None = None)
     """Write the nine marts under ``root`` (fresh under the shared folder when not given)."""
     root = root or fresh_dir(spark, "marts")
     model = _model(spark, tables_dir)
-    model.materialize(f"{root}/work/{uuid.uuid4().hex}")
+    model.materialize(f"{root}/work/{uuid.uuid4().hex}", levels=SupplyChain.MART_LEVELS)
     return publish(model.marts(), root)
 
 

@@ -264,14 +264,17 @@ class SupplyChain:
             self.inventory_stock_status, self.store_warehouse_map, self.dim_stores, self.sales_enriched
         )
 
-    # Frames worth storing once when several results read them, in dependency order.
-    SHARED_LEVELS = (
+    # Frames the marts read more than once: enriched sales feed demand and
+    # warehouse efficiency, stock status feeds stockouts and efficiency.
+    MART_LEVELS = (("sales_enriched", "inventory_stock_status"),)
+    # Frames the declared checks read besides the marts, in dependency order.
+    CHECK_LEVELS = (
         ("dedup_sales", "dedup_inventory", "dedup_shipments"),
-        ("sales_enriched", "inventory_stock_status", "shipments_enriched", "supplier_deliveries", "store_warehouse_map"),
+        ("sales_enriched", "inventory_stock_status", "shipments_enriched"),
         ("demand_trends",),
     )
 
-    def materialize(self, root: str, levels=None, parallelism: int = 4, histories: bool = True) -> None:
+    def materialize(self, root: str, levels=None, parallelism: int = 8, histories: bool = True) -> None:
         """Store the histories and shared frames under ``root`` and read them back.
 
         Every later frame then reads the stored files: a shared frame is
@@ -290,7 +293,7 @@ class SupplyChain:
                 entities = (PRODUCT, STORE, SUPPLIER, WAREHOUSE)
                 stored = pool.map(lambda e: store(f"{e.name}_history", self.history(e)), entities)
                 self._histories.update(zip(entities, stored))
-            for level in levels or self.SHARED_LEVELS:
+            for level in levels or self.CHECK_LEVELS:
                 frames = {name: getattr(self, name) for name in level}
                 for name, df in zip(frames, pool.map(lambda n: store(n, frames[n]), frames)):
                     self.use(name, df)
