@@ -17,6 +17,7 @@ from shelfwise.functions.columns import (
     ratio,
     strict_cast,
     surrogate_key,
+    timestamp_literal,
     trim_spaces,
     whole_number,
 )
@@ -34,6 +35,7 @@ __all__ = [
     "ratio",
     "strict_cast",
     "surrogate_key",
+    "timestamp_literal",
     "trim_spaces",
     "whole_number",
 ]

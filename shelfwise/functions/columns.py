@@ -25,6 +25,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def timestamp_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal with exactly the wall-clock time of ``value``.
+
+    Built from text, so neither the Python process's zone nor the session's
+    can shift it, unlike a literal made from a naive ``datetime``.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def trim_spaces(c: Column | str) -> Column:
     """Remove leading and trailing spaces; tabs, case and inner spaces stay."""
     return F.trim(_col(c))

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import timestamp_literal
 from shelfwise.operators.history import VALID_FROM, VALID_TO
 from shelfwise.operators.sizing import fits_broadcast
 
@@ -57,7 +58,7 @@ def point_in_time_join(
     if bounds == "half_open":
         in_range = (F.col("__pit_from") <= t) & (F.col("__pit_to").isNull() | (t < F.col("__pit_to")))
     elif bounds == "closed":
-        end = F.coalesce(F.col("__pit_to"), F.lit(OPEN_END).cast("timestamp_ntz"))
+        end = F.coalesce(F.col("__pit_to"), timestamp_literal(OPEN_END))
         in_range = (F.col("__pit_from") <= t) & (t <= end)
     else:
         raise ValueError(f"bounds must be 'half_open' or 'closed', not {bounds!r}")

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import timestamp_literal
 from shelfwise.operators.dedup import latest_per_key
 
 VALID_FROM = "valid_from"
@@ -56,9 +57,9 @@ def replay_loads(
     columns = [key, *tracked]
     rows = staged.where(F.col(key).isNotNull())
     if after is not None:
-        rows = rows.where(F.col(load_col) > F.lit(after))
+        rows = rows.where(F.col(load_col) > timestamp_literal(after))
     if until is not None:
-        rows = rows.where(F.col(load_col) <= F.lit(until))
+        rows = rows.where(F.col(load_col) <= timestamp_literal(until))
     if tie_break is None:
         tie_break = [c for c in staged.columns if c not in (key, load_col)]
     winners = latest_per_key(rows, [key, load_col], order_by=[], tie_break=tie_break)
@@ -111,7 +112,7 @@ def scd2_merge(
     so the join is computed once.
     """
     columns = [key, *tracked]
-    as_of_lit = F.lit(as_of).cast("timestamp_ntz")
+    as_of_lit = timestamp_literal(as_of)
     h = history.where(F.col(VALID_TO).isNull()).select(
         *columns, VALID_FROM, VALID_TO, F.lit(True).alias("__in_history")
     )

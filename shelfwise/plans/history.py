@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from shelfwise.functions.columns import timestamp_literal
 from shelfwise.operators.history import replay_loads
 
 LOAD_TIME = "ingestion_timestamp"
@@ -89,9 +90,9 @@ class HistoryStore:
         history, applied = self.latest(entity)
         pending = staged.where(F.col(entity.key).isNotNull())
         if applied is not None:
-            pending = pending.where(F.col(LOAD_TIME) > F.lit(applied))
+            pending = pending.where(F.col(LOAD_TIME) > timestamp_literal(applied))
         if until is not None:
-            pending = pending.where(F.col(LOAD_TIME) <= F.lit(until))
+            pending = pending.where(F.col(LOAD_TIME) <= timestamp_literal(until))
         newest = pending.agg(F.max(LOAD_TIME).alias("t")).first()["t"]
         if newest is None:
             if history is None:

@@ -12,14 +12,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions import money, parse_date, trim_spaces, whole_number
+from shelfwise.functions import money, parse_date, timestamp_literal, trim_spaces, whole_number
 from shelfwise.functions.columns import DAY_FIRST, ISO_DATE
 
 
 def _lineage(raw_name: str, loaded_at: dt.datetime) -> list[Column]:
     return [
         F.col("_ingestion_timestamp").alias("ingestion_timestamp"),
-        F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+        timestamp_literal(loaded_at).alias("loaded_at"),
         F.lit(f"raw.{raw_name}").alias("source_table"),
     ]
 

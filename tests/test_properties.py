@@ -74,3 +74,24 @@ def test_versions_never_overlap(model, history, key):
     assert checked.where(F.col("next_from").isNull() & F.col("valid_to").isNotNull()).count() == 0
     assert checked.where(F.col("valid_to") <= F.col("valid_from")).count() == 0
     assert h.groupBy(key).agg(F.count_if(F.col("valid_to").isNull()).alias("open")).where("open > 1").count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small):
+    from shelfwise import jobs
+
+    def snapshot():
+        return (
+            _rows(jobs.source_freshness(spark, small)),
+            _rows(jobs.stage_warehouses(spark, small)),
+            _rows(jobs.products_history(spark, small)),
+            _rows(jobs.sales_store_as_of(spark, small)),
+        )
+
+    before = snapshot()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        during = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert during == before
