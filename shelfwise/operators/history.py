@@ -64,12 +64,11 @@ def replay_loads(
         tie_break = [c for c in staged.columns if c not in (key, load_col)]
     winners = latest_per_key(rows, [key, load_col], order_by=[], tie_break=tie_break)
 
-    t, prior = "__load", "__prior"
-    pending = winners.select(*columns, F.col(load_col).alias(t), F.lit(False).alias(prior))
+    # The open versions join the new loads as each key's starting state.
+    t = "__load"
+    pending = winners.select(*columns, F.col(load_col).alias(t))
     if history is not None:
-        open_versions = history.where(F.col(VALID_TO).isNull()).select(
-            *columns, F.col(VALID_FROM).alias(t), F.lit(True).alias(prior)
-        )
+        open_versions = history.where(F.col(VALID_TO).isNull()).select(*columns, F.col(VALID_FROM).alias(t))
         pending = open_versions.unionByName(pending)
 
     by_key = Window.partitionBy(key).orderBy(t)
