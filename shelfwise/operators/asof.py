@@ -27,6 +27,7 @@ def point_in_time_join(
     valid_from_as: str | None = None,
     broadcast: bool | None = None,
     broadcast_limit_bytes: int | None = None,
+    salt_buckets: int | None = None,
 ) -> DataFrame:
     """Attach to each fact the version of its key valid at the fact's time ``at``.
 
@@ -41,7 +42,10 @@ def point_in_time_join(
     never a nested loop. The history side is broadcast when a measurement
     proves it small (``broadcast=None``), so the facts are not shuffled and
     several lookups chain inside one stage; otherwise the join shuffles and
-    adaptive execution splits a hot key's partition on the fact side.
+    adaptive execution splits a hot key's partition on the fact side. With
+    ``salt_buckets`` the shuffled join also spreads every key over that many
+    tasks: each fact gets a salt from a hash of its own columns (the same on
+    every recomputation) and each history row is repeated once per salt.
     """
     history_key = history_key or fact_key
     h = history.select(
@@ -52,8 +56,13 @@ def point_in_time_join(
     )
     if broadcast is None:
         broadcast = fits_broadcast(h, broadcast_limit_bytes)
+    keys = F.col(fact_key) == F.col("__pit_key")
     if broadcast:
         h = F.broadcast(h)
+    elif salt_buckets and salt_buckets > 1:
+        facts = facts.withColumn("__pit_fact_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(salt_buckets)))
+        h = h.withColumn("__pit_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))))
+        keys = keys & (F.col("__pit_fact_salt") == F.col("__pit_salt"))
     t = F.col(at).cast("timestamp_ntz")
     if bounds == "half_open":
         in_range = (F.col("__pit_from") <= t) & (F.col("__pit_to").isNull() | (t < F.col("__pit_to")))
@@ -62,7 +71,7 @@ def point_in_time_join(
         in_range = (F.col("__pit_from") <= t) & (t <= end)
     else:
         raise ValueError(f"bounds must be 'half_open' or 'closed', not {bounds!r}")
-    joined = facts.join(h, (F.col(fact_key) == F.col("__pit_key")) & in_range, "left")
+    joined = facts.join(h, keys & in_range, "left").drop("__pit_fact_salt", "__pit_salt")
     if valid_from_as:
         joined = joined.withColumnRenamed("__pit_from", valid_from_as)
     return joined.drop("__pit_key", "__pit_from", "__pit_to")

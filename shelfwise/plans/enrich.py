@@ -45,17 +45,26 @@ DELIVERY_COLUMNS = [
 ]
 
 
+# Setting: salt buckets for lookups whose history is too large to broadcast
+# (0, the default, leaves hot keys to adaptive execution's skew-join splitting).
+SALT_CONF = "spark.shelfwise.asofSaltBuckets"
+
+
 def _lookup(broadcast: Mapping[str, bool] | None, bounds: str):
     """A point-in-time join whose broadcast choice for each history comes from ``broadcast``.
 
     ``broadcast`` maps a lookup key ('product_id', 'store_id', ...) to a
     decision made from a measured size bound; a missing key measures the
-    history itself.
+    history itself. A lookup that shuffles is salted when the session sets
+    ``spark.shelfwise.asofSaltBuckets``.
     """
     decided = dict(broadcast or {})
 
     def join(facts, history, key, at, attributes):
-        return _pit(facts, history, key, at, attributes, bounds=bounds, broadcast=decided.get(key))
+        salts = int(facts.sparkSession.conf.get(SALT_CONF, "0")) or None
+        return _pit(
+            facts, history, key, at, attributes, bounds=bounds, broadcast=decided.get(key), salt_buckets=salts
+        )
 
     return join
 

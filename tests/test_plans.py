@@ -51,3 +51,20 @@ def test_sales_scan_reads_only_used_columns(spark, small):
 def test_master_data_is_broadcast_to_the_facts(spark, small):
     plan = plan_text(jobs.shipments_enriched(spark, small))
     assert plan.count("BroadcastHashJoin") >= 4
+
+
+def test_large_history_lookups_shuffle_and_can_be_salted(spark, small):
+    from shelfwise.plans.model import SupplyChain
+
+    plain = SupplyChain(spark, small).sales_enriched
+    spark.conf.set("spark.shelfwise.broadcastLimitBytes", "0")
+    spark.conf.set("spark.shelfwise.asofSaltBuckets", "4")
+    try:
+        salted = SupplyChain(spark, small).sales_enriched
+        plan = plan_text(salted)
+        rows = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+        assert "__pit_salt" in plan
+        assert rows(salted) == rows(plain)
+    finally:
+        spark.conf.unset("spark.shelfwise.broadcastLimitBytes")
+        spark.conf.unset("spark.shelfwise.asofSaltBuckets")

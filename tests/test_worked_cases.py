@@ -143,9 +143,11 @@ def test_point_in_time_join_bounds(spark):
     assert sorted(((r["f"], r["v"]) for r in half.collect()), key=repr) == [("f0", None), ("f1", 10), ("f2", 12)]
     closed = point_in_time_join(facts_df, history, "id", "t", {"v": "v"}, bounds="closed")
     assert sorted((r["f"], r["v"]) for r in closed.collect() if r["f"] == "f2") == [("f2", 10), ("f2", 12)]
-    for forced in (True, False):
-        joined = point_in_time_join(facts_df, history, "id", "t", {"v": "v"}, broadcast=forced)
-        assert joined.count() == 3
+    expected = sorted(((r["f"], r["v"]) for r in half.collect()), key=repr)
+    for forced, salts in ((True, None), (False, None), (False, 4)):
+        joined = point_in_time_join(facts_df, history, "id", "t", {"v": "v"}, broadcast=forced, salt_buckets=salts)
+        assert joined.columns == ["f", "id", "t", "v"]
+        assert sorted(((r["f"], r["v"]) for r in joined.collect()), key=repr) == expected
 
 
 def test_net_amount(spark):
