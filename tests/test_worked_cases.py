@@ -270,3 +270,25 @@ def test_freshness_grades(spark):
     sources["d"] = None
     got = {r["source"]: r["status"] for r in source_freshness(spark, sources, limits, now).collect()}
     assert got == {"a": "pass", "b": "warn", "c": "error", "d": "error"}
+
+
+def test_slow_mover_ratio_by_days_of_cover(spark):
+    from shelfwise.plans.reports import slow_mover_ratio
+
+    day1, day2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+    # Warehouse W serves the North store S. Stock per day: P1 100, P2 10, P3 50.
+    stock = spark.createDataFrame(
+        [("W", p, d, q) for p, q in (("P1", 100), ("P2", 10), ("P3", 50)) for d in (day1, day2)],
+        "warehouse_id string, product_id string, snapshot_date date, quantity_available long",
+    )
+    store_map = spark.createDataFrame([("S", "W")], "store_id string, warehouse_id string")
+    stores = spark.createDataFrame([("S", "North")], "store_id string, region string")
+    # Over two sales days: P1 sells 2 a day (cover 50: slow), P2 sells 5 a day (cover 2: high demand),
+    # P3 sells nothing (slow).
+    sales = spark.createDataFrame(
+        [("North", "P1", day1, 2), ("North", "P1", day2, 2), ("North", "P2", day1, 5), ("North", "P2", day2, 5)],
+        "region string, product_id string, sales_date date, quantity_sold long",
+    )
+    r = slow_mover_ratio(stock, store_map, stores, sales).first()
+    assert (r["region"], r["stocked_products"], r["slow_moving_products"], r["high_demand_products"]) == ("North", 3, 2, 1)
+    assert r["slow_to_high_demand_ratio"] == 2.0
