@@ -25,7 +25,7 @@ from shelfwise.llm.words import scramble, shingle_sets
 
 #: Counters that tell frequent shingles from rare ones. Shingles that share a counter share its class, which
 #: costs time when it is wrong but never a link. More counters suit larger corpora; the driver sends one bit each.
-COUNTERS = 1 << 22
+COUNTERS = 1 << 23
 
 #: A signature that more documents share is followed from its first document only, to gather them as one cluster.
 LONG_LIST = 200
@@ -34,7 +34,7 @@ LONG_LIST = 200
 BLOCK = 800
 
 #: Cells of the coarse count by which most candidates can be ruled out.
-CELLS = 128
+CELLS = 64
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:
@@ -158,7 +158,7 @@ def link_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", width
     described = stored(texts.mapInArrow(describe, f"id long, n long, content long, {SCHEMA}"), "shingle-counts")
     every = described.where("chunk is null").select("id", "n", "content")
     counts = total(described.where("chunk is not null").select("part", "chunk", "data"), COUNTERS, np.uint8, np.uint32)
-    frequent = spark.sparkContext.broadcast(counts >= 40 + 2 * counts.mean())
+    frequent = spark.sparkContext.broadcast(counts >= 24 + counts.mean() + 6 * counts.mean() ** 0.5)
     nodes = every.where("n > 0").groupBy("content").agg(F.min("id").alias("node"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,8 +196,7 @@ def link_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", width
     stars = stored(stars, "candidate-stars")
 
     wanted = pairs.union(stars)
-    wanted = stored(wanted.select("node").union(wanted.select("other")).distinct(), "candidates")
-    bits = spark.sparkContext.broadcast(_members(wanted))
+    bits = spark.sparkContext.broadcast(_members(wanted.select("node").union(wanted.select("other"))))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,7 +208,7 @@ def link_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", width
                 ["node", "n", "coarse", "shingles"],
             )
 
-    sets = stored(texts.where("id is not null").mapInArrow(gather, "node long, n long, coarse binary, shingles binary").join(wanted, "node", "left_semi"), "candidate-sets")
+    sets = stored(texts.where("id is not null").mapInArrow(gather, "node long, n long, coarse binary, shingles binary"), "candidate-sets")
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,7 +231,7 @@ def link_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", width
 
 
 def _members(ids: DataFrame, size: int = 1 << 24) -> np.ndarray:
-    """Bits of all ``ids`` modulo ``size``: a first filter of fixed size, exact only together with a join."""
+    """Bits of all ``ids`` modulo ``size``. It lets some other ids pass, which no later join picks up."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = np.zeros(size, bool)
