@@ -8,9 +8,10 @@ logarithmic time.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -99,25 +100,56 @@ def pack(lengths: np.ndarray, length: int, least_cut: int = 16) -> list[tuple[in
     return pieces
 
 
-def token_ids(texts: pa.Array, tokenizer, end_id: int) -> Iterator[np.ndarray]:
-    """Ids of each text followed by ``end_id``.
+class Encoder:
+    """Turns texts into token ids, with every distinct word encoded about once per process.
 
-    The tokenizer drops white space and never joins characters across it, so
-    every distinct word is encoded once and the texts are put together from them.
+    The tokenizer drops white space, never joins characters across it and ignores case, so texts can be put
+    together from words. It also splits letters from a full stop or comma; parting them first leaves
+    fewer distinct words. At most KEPT words are remembered.
     """
-    for run in runs(texts):
-        words = pc.ascii_split_whitespace(run.fill_null(""))
-        bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
-        coded = words.flatten().dictionary_encode()
-        each = [e.ids for e in tokenizer.encode_batch(coded.dictionary.to_pylist(), add_special_tokens=False)]
-        count = np.fromiter(map(len, each), np.int64, len(each))
-        flat = np.fromiter(chain.from_iterable(each), np.uint32, int(count.sum()))
-        at = coded.indices.to_numpy()
-        sizes, first = count[at], (np.cumsum(count) - count)[at]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = flat[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])]
-        for a, b in zip(ends[bounds[:-1]].tolist(), ends[bounds[1:]].tolist()):
-            yield np.append(ids[a:b], np.uint32(end_id))
+
+    KEPT = 400_000
+
+    def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.known: dict[str, np.ndarray] = {}
+
+    def words(self, words: list[str]) -> list[np.ndarray]:
+        new = [w for w in words if w not in self.known]
+        ids = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
+        fresh = dict(zip(new, ids))
+        found = [self.known[w] if w in self.known else fresh[w] for w in words]
+        if len(self.known) < self.KEPT:
+            self.known.update(fresh)
+        return found
+
+    def texts(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
+        """Ids of each text followed by ``end_id``."""
+        for run in runs(texts):
+            parted = pc.replace_substring_regex(run.fill_null(""), r"([A-Za-z])([.,])", r"\1 \2")
+            words = pc.ascii_split_whitespace(parted)
+            flat = words.flatten()
+            # A special token keeps its case: in capitals it is ordinary text.
+            coded = pc.if_else(pc.match_substring(flat, "<|"), flat, pc.ascii_lower(flat)).dictionary_encode()
+            each = self.words(coded.dictionary.to_pylist())
+            bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
+            at = coded.indices.to_numpy()
+            count = np.fromiter(map(len, each), np.int64, len(each))
+            every = np.concatenate([*each, np.zeros(0, np.uint32)])
+            sizes, first = count[at], (np.cumsum(count) - count)[at]
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            ids = every[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])]
+            for a, b in zip(ends[bounds[:-1]].tolist(), ends[bounds[1:]].tolist()):
+                yield np.append(ids[a:b], np.uint32(end_id))
+
+
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> Encoder:
+    """The encoder of this process; Spark keeps Python workers from task to task."""
+    return Encoder(definition)
 
 
 def pack_documents(
@@ -148,12 +180,9 @@ def pack_documents(
     kind = rows.schema["key"].dataType.simpleString()
 
     def packed(group: tuple, table: pa.Table) -> pa.Table:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition.value)
         # The order within the group must not depend on how rows arrived.
         table = table.take(pc.sort_indices(table, sort_keys=[("key", "ascending"), ("text", "ascending")]))
-        ids = [x for chunk in table["text"].chunks for x in token_ids(chunk, tokenizer, end_id)]
+        ids = [x for chunk in table["text"].chunks for x in encoder(definition.value).texts(chunk, end_id)]
         pieces = np.array(pack(np.fromiter(map(len, ids), np.int64, len(ids)), length), np.int64).reshape(-1, 5)
         data = [ids[d][s : s + n].astype("<u4").tobytes() for d, s, n, _, _ in pieces.tolist()]
         return pa.table({
