@@ -43,6 +43,9 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 #: Elements that hold the page as a whole: their class says nothing about single parts.
 WHOLE = {"html", "body", "main", "article"}
 
+#: Elements that can be boilerplate as a whole. Words within a line and headings belong to the text around them.
+BRANCHES = BLOCKS - {"h1", "h2", "h3", "h4", "h5", "h6"}
+
 PRIME = (1 << 61) - 1
 #: A branch is boilerplate if it matters less than this on at least so many different pages of its host.
 LEAST_IMPORTANCE, LEAST_PAGES = 0.2, 10
@@ -85,7 +88,7 @@ class Page(HTMLParser):
         tag, path, skipped, text, pieces, layout = self._open.pop()
         if tag in BLOCKS:
             self._end_block()
-        if not skipped:
+        if not skipped and tag in BRANCHES:
             content = (self._text - text * pow(31, self._pieces - pieces, PRIME)) % PRIME
             old = self.nodes.get(path, (0, 0))
             self.nodes[path] = ((old[0] * 37 + content) % PRIME, (old[1] * 37 + layout) % PRIME)

@@ -33,6 +33,9 @@ LONG_LIST = 200
 #: Documents of a cluster that one task compares with each other.
 BLOCK = 800
 
+#: From this power of two on, a set has enough classes of frequent shingles to be found by pairs.
+LEAST_PAIRED = 5
+
 #: Cells of the coarse count by which most candidates can be ruled out.
 CELLS = 64
 
@@ -53,7 +56,8 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
     are spread over classes of about three; a class with m of them in the prefix
     shares a pair unless m - 1 are missing, so it counts as m - 1. The number of classes
     depends on the set's size by powers of two, and a set near a power takes part on
-    both sides of it, so similar sets always meet.
+    both sides of it, so similar sets always meet. Sets below 2**LEAST_PAIRED shingles may not
+    hold enough pairs; their frequent shingles are indexed alone.
     """
     need = allowed_misses(len(shingles), percent) + 1
     common = frequent[_counter(shingles)]
@@ -63,6 +67,9 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
         return alone
     found, size = [alone], len(shingles)
     for band in {int(np.log2(s)) for s in (size, max(1, size * percent // 100), -(-size * 100 // percent))}:
+        if band < LEAST_PAIRED or percent < 75:
+            found.append(shingles[common][:need])
+            continue
         classes = np.uint64(max(1, (1 << band) // 3))
         rest = shingles[common]
         order = np.lexsort((rest, rest % classes))
