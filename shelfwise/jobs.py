@@ -19,7 +19,7 @@ from shelfwise.operators.asof import point_in_time_join
 from shelfwise.operators.dedup import latest_per_key
 from shelfwise.operators.history import current_versions as current_versions_of
 from shelfwise.plans import quality
-from shelfwise.plans.history import PRODUCT, STORE, HistoryStore, snapshot_versions
+from shelfwise.plans.history import PRODUCT, STORE, SUPPLIER, WAREHOUSE, HistoryStore, MasterEntity, snapshot_versions
 from shelfwise.plans.publish import apply_all
 from shelfwise.plans.model import SupplyChain
 from shelfwise.plans.publish import build_star_schema, publish_marts as publish, quality_gated_publish as gated
@@ -107,20 +107,27 @@ def product_supplier_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # history and dimensions
-def products_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir).products_history
+def _stored_history(spark: SparkSession, tables_dir: str, entity: MasterEntity, store_root: str | None) -> DataFrame:
+    """Extend the history stored under ``store_root`` (a new store if not given) by the loads it lacks."""
+    model = _model(spark, tables_dir)
+    store = HistoryStore(spark, store_root or fresh_dir(spark, "history"))
+    return store.apply(model.staged(model.SOURCES[entity.name]), entity)
+
+
+def products_history(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    return _stored_history(spark, tables_dir, PRODUCT, store_root)
 
 
-def stores_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir).stores_history
+def stores_history(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    return _stored_history(spark, tables_dir, STORE, store_root)
 
 
-def suppliers_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir).suppliers_history
+def suppliers_history(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    return _stored_history(spark, tables_dir, SUPPLIER, store_root)
 
 
-def warehouses_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir).warehouses_history
+def warehouses_history(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    return _stored_history(spark, tables_dir, WAREHOUSE, store_root)
 
 
 def current_products(spark: SparkSession, tables_dir: str) -> DataFrame:

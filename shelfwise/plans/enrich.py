@@ -56,11 +56,14 @@ def _lookup(broadcast: Mapping[str, bool] | None, bounds: str):
     ``broadcast`` maps a lookup key ('product_id', 'store_id', ...) to a
     decision made from a measured size bound; a missing key measures the
     history itself. A lookup that shuffles is salted when the session sets
-    ``spark.shelfwise.asofSaltBuckets``.
+    ``spark.shelfwise.asofSaltBuckets``. A history of None leaves the lookup
+    out: its columns are NULL.
     """
     decided = dict(broadcast or {})
 
     def join(facts, history, key, at, attributes):
+        if history is None:
+            return facts.withColumns({name: F.lit(None).cast("string") for name in attributes})
         salts = int(facts.sparkSession.conf.get(SALT_CONF, "0")) or None
         return _pit(
             facts, history, key, at, attributes, bounds=bounds, broadcast=decided.get(key), salt_buckets=salts

@@ -187,6 +187,6 @@ def fct_warehouse_efficiency_fan_out(
     return out.select(
         "warehouse_id", "city", "state", "avg_inventory_value", "avg_inventory_units",
         net.alias("total_net_sales"),
-        (F.col("total_units_sold") * factor).cast("long").alias("total_units_sold"),
+        (F.col("total_units_sold").cast("decimal(20,0)") * factor.cast("decimal(18,0)")).cast("long").alias("total_units_sold"),
         _turnover(net, F.col("avg_inventory_value")).alias("inventory_turnover_ratio"),
     )

@@ -171,6 +171,27 @@ class SupplyChain:
         return dimensions.dim_warehouses(self.warehouses_history)
 
     # enriched
+    def with_lookups(self, name: str, *entities: MasterEntity) -> DataFrame:
+        """The enriched frame ``name`` with the lookups of ``entities`` alone; other looked-up columns are NULL.
+
+        A lookup with half-open bounds neither drops nor repeats a fact, so a
+        result that reads none of its columns does not need it. With closed
+        bounds, or once the whole frame is stored, the whole frame is returned.
+        """
+        if self.bounds != "half_open" or name in self.__dict__:
+            return getattr(self, name)
+        product, store, supplier, warehouse = (
+            self.history(e) if e in entities else None for e in (PRODUCT, STORE, SUPPLIER, WAREHOUSE)
+        )
+        sizes = self.broadcast_decisions(*entities) if entities else {}
+        if name == "sales_enriched":
+            return enrich.sales_enriched(self.dedup_sales, product, store, self.bounds, sizes)
+        if name == "inventory_stock_status":
+            return enrich.inventory_stock_status(self.dedup_inventory, product, warehouse, self.bounds, sizes)
+        if name == "supplier_deliveries":
+            return enrich.supplier_deliveries(self.dedup_shipments, product, supplier, self.bounds, sizes)
+        return enrich.shipments_enriched(self.dedup_shipments, product, supplier, store, warehouse, self.bounds, sizes)
+
     @cached_property
     def sales_enriched(self) -> DataFrame:
         return enrich.sales_enriched(
@@ -215,7 +236,7 @@ class SupplyChain:
 
     @cached_property
     def fct_supplier_performance(self) -> DataFrame:
-        return facts.fct_supplier_performance(self.shipments_enriched)
+        return facts.fct_supplier_performance(self.with_lookups("shipments_enriched", PRODUCT, SUPPLIER))
 
     @cached_property
     def fct_regional_sales_demand(self) -> DataFrame:
@@ -224,44 +245,47 @@ class SupplyChain:
     @cached_property
     def fct_warehouse_efficiency(self) -> DataFrame:
         return facts.fct_warehouse_efficiency(
-            self.dim_warehouses, self.inventory_stock_status, self.store_warehouse_map, self.sales_enriched
+            self.dim_warehouses, self.with_lookups("inventory_stock_status", PRODUCT), self.store_warehouse_map,
+            self.with_lookups("sales_enriched"),
         )
 
     @cached_property
     def fct_warehouse_efficiency_fan_out(self) -> DataFrame:
         return facts.fct_warehouse_efficiency_fan_out(
-            self.warehouses_history, self.inventory_stock_status, self.store_warehouse_map, self.sales_enriched
+            self.warehouses_history, self.with_lookups("inventory_stock_status", PRODUCT), self.store_warehouse_map,
+            self.with_lookups("sales_enriched"),
         )
 
     # reports
     @cached_property
     def top_stockout_products(self) -> DataFrame:
-        return reports.top_stockout_products(self.inventory_stock_status)
+        return reports.top_stockout_products(self.with_lookups("inventory_stock_status"))
 
     @cached_property
     def supplier_scorecard(self) -> DataFrame:
-        return reports.supplier_scorecard(self.supplier_deliveries)
+        return reports.supplier_scorecard(self.with_lookups("supplier_deliveries", PRODUCT))
 
     @cached_property
     def stockout_episodes(self) -> DataFrame:
-        return reports.stockout_episodes(self.inventory_stock_status)
+        return reports.stockout_episodes(self.with_lookups("inventory_stock_status"))
 
     @cached_property
     def supplier_lead_time_trend(self) -> DataFrame:
-        return reports.supplier_lead_time_trend(self.supplier_deliveries)
+        return reports.supplier_lead_time_trend(self.with_lookups("supplier_deliveries", PRODUCT))
 
     @cached_property
     def carrier_reliability(self) -> DataFrame:
-        return reports.carrier_reliability(self.shipments_enriched)
+        return reports.carrier_reliability(self.with_lookups("shipments_enriched"))
 
     @cached_property
     def supplier_delay_percentiles_approx(self) -> DataFrame:
-        return reports.supplier_delay_percentiles_approx(self.supplier_deliveries)
+        return reports.supplier_delay_percentiles_approx(self.with_lookups("supplier_deliveries", PRODUCT))
 
     @cached_property
     def slow_mover_ratio(self) -> DataFrame:
         return reports.slow_mover_ratio(
-            self.inventory_stock_status, self.store_warehouse_map, self.dim_stores, self.sales_enriched
+            self.with_lookups("inventory_stock_status"), self.store_warehouse_map, self.dim_stores,
+            self.with_lookups("sales_enriched", STORE),
         )
 
     # Frames the marts read more than once: enriched sales feed demand and

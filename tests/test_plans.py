@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -68,3 +69,15 @@ def test_large_history_lookups_shuffle_and_can_be_salted(spark, small):
     finally:
         spark.conf.unset("spark.shelfwise.broadcastLimitBytes")
         spark.conf.unset("spark.shelfwise.asofSaltBuckets")
+
+
+@pytest.mark.parametrize(
+    ("job", "lookups"),
+    [
+        ("carrier_reliability", 0), ("top_stockout_products", 0), ("stockout_episodes", 0),
+        ("supplier_scorecard", 1), ("supplier_lead_time_trend", 1), ("fct_supplier_performance", 2),
+    ],
+)
+def test_only_needed_lookups_are_joined(spark, small, job, lookups):
+    plan = getattr(jobs, job)(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("Join (?:Inner|LeftOuter)", plan)) == lookups
