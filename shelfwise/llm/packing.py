@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -108,18 +109,19 @@ class Encoder:
     fewer distinct words. At most KEPT words are remembered.
     """
 
-    KEPT = 400_000
+    KEPT = 200_000
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
-    def words(self, words: list[str]) -> list[np.ndarray]:
+    def words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as 32-bit numbers."""
         new = [w for w in words if w not in self.known]
-        ids = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
+        ids = [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
         fresh = dict(zip(new, ids))
         found = [self.known[w] if w in self.known else fresh[w] for w in words]
         if len(self.known) < self.KEPT:
@@ -137,8 +139,8 @@ class Encoder:
             each = self.words(coded.dictionary.to_pylist())
             bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
             at = coded.indices.to_numpy()
-            count = np.fromiter(map(len, each), np.int64, len(each))
-            every = np.concatenate([*each, np.zeros(0, np.uint32)])
+            count = np.fromiter(map(len, each), np.int64, len(each)) // 4
+            every = np.frombuffer(b"".join(each), np.uint32)
             sizes, first = count[at], (np.cumsum(count) - count)[at]
             ends = np.concatenate([[0], np.cumsum(sizes)])
             ids = every[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])]

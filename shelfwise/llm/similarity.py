@@ -170,9 +170,9 @@ def link_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", width
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for some in (batch["text"].slice(i, 1000) for batch in batches for i in range(0, len(batch), 1000)):
             found, names, sizes = [], [], []
-            for shingles in shingle_sets(batch["text"], width):
+            for shingles in shingle_sets(some, width):
                 if len(shingles) and (name := _content(shingles)) not in seen:
                     seen.add(name)
                     found.append(signatures(shingles, frequent.value, percent))
@@ -209,11 +209,13 @@ def link_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", width
         for batch in batches:
             ids = batch["id"].to_numpy(zero_copy_only=False)
             batch = batch.filter(pa.array(bits.value[ids % len(bits.value)]))
-            sets = list(shingle_sets(batch["text"], width))
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([_coarse(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["node", "n", "coarse", "shingles"],
-            )
+            for start in range(0, len(batch), 500):
+                part = batch.slice(start, 500)
+                sets = list(shingle_sets(part["text"], width))
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([_coarse(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                    ["node", "n", "coarse", "shingles"],
+                )
 
     sets = stored(texts.where("id is not null").mapInArrow(gather, "node long, n long, coarse binary, shingles binary"), "candidate-sets")
 

@@ -22,7 +22,7 @@ BASE = 0xD6E8FEB86659FD93
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 #: Texts are worked on in runs of about so many bytes, so temporary arrays stay small.
-RUN_BYTES = 1 << 21
+RUN_BYTES = 1 << 20
 
 _powers: dict[str, np.ndarray] = {}
 
@@ -63,6 +63,8 @@ def runs(texts: pa.Array, size: int = RUN_BYTES) -> Iterator[pa.Array]:
         end = min(max(end, start + 1), len(texts))
         yield texts.slice(start, end - start)
         start = end
+    # Workers live on after a task; what Arrow no longer needs should not stay with them.
+    pa.default_memory_pool().release_unused()
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
