@@ -145,24 +145,25 @@ def link_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", width
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.uint8)
+        counts, names = np.zeros(COUNTERS, np.uint8), ["id", "n", "content", "coarse", "part", "chunk", "data"]
         for batch in batches:
-            rows = []
+            rows, coarse = [], []
             for shingles in shingle_sets(batch["text"], width):
                 rows.append((len(shingles), _content(shingles)))
+                coarse.append(_coarse(shingles))
                 at = _counter(shingles)
                 counts[at] += counts[at] < 255
             n, content = np.array(rows, np.int64).reshape(-1, 2).T
             nothing = (pa.nulls(len(n), kind) for kind in (pa.int64(), pa.int32(), pa.binary()))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(n), pa.array(content), *nothing],
-                ["id", "n", "content", "part", "chunk", "data"],
+                [batch["id"], pa.array(n), pa.array(content), pa.array(coarse, pa.binary()), *nothing],
+                names,
             )
         for rows in chunks(counts):
             nothing = pa.nulls(1, pa.int64())
-            yield pa.RecordBatch.from_arrays([nothing, nothing, nothing, *rows.columns], ["id", "n", "content", "part", "chunk", "data"])
+            yield pa.RecordBatch.from_arrays([nothing, nothing, nothing, pa.nulls(1, pa.binary()), *rows.columns], names)
 
-    described = stored(texts.mapInArrow(describe, f"id long, n long, content long, {SCHEMA}"), "shingle-counts")
+    described = stored(texts.mapInArrow(describe, f"id long, n long, content long, coarse binary, {SCHEMA}"), "shingle-counts")
     every = described.where("chunk is null").select("id", "n", "content")
     counts = total(described.where("chunk is not null").select("part", "chunk", "data"), COUNTERS, np.uint8, np.uint32)
     frequent = spark.sparkContext.broadcast(counts >= 24 + counts.mean() + 6 * counts.mean() ** 0.5)
@@ -202,23 +203,6 @@ def link_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", width
     stars = postings.where((F.col("sharers") > LONG_LIST) & (F.col("node") != F.col("first"))).select("node", F.col("first").alias("other")).distinct()
     stars = stored(stars, "candidate-stars")
 
-    wanted = pairs.union(stars)
-    bits = spark.sparkContext.broadcast(_members(wanted.select("node").union(wanted.select("other"))))
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["id"].to_numpy(zero_copy_only=False)
-            batch = batch.filter(pa.array(bits.value[ids % len(bits.value)]))
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                sets = list(shingle_sets(part["text"], width))
-                yield pa.RecordBatch.from_arrays(
-                    [part["id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([_coarse(s) for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                    ["node", "n", "coarse", "shingles"],
-                )
-
-    sets = stored(texts.where("id is not null").mapInArrow(gather, "node long, n long, coarse binary, shingles binary"), "candidate-sets")
-
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, CELLS) for c in ("coarse", "coarse2"))
@@ -227,11 +211,23 @@ def link_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", width
             keep = pa.array(100 * most >= percent * (n + m - most))
             yield batch.select(["node", "other"]).filter(keep)
 
-    side = sets.select("node", "n", "coarse")
+    side = described.where("n > 0").select(F.col("id").alias("node"), "n", "coarse")
     both = pairs.join(side, "node").join(side.select(F.col("node").alias("other"), F.col("n").alias("m"), F.col("coarse").alias("coarse2")), "other")
     close = both.select("node", "other", "n", "m", "coarse", "coarse2").mapInArrow(possible, "node long, other long")
     clusters = stored(components(close.union(stars).toDF("a", "b")), "clusters")
-    links = _compare(sets.select("node", "shingles").join(clusters, "node"), clusters, percent)
+    bits = spark.sparkContext.broadcast(_members(clusters.select("node")))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(bits.value[batch["id"].to_numpy() % len(bits.value)]))
+            for start in range(0, len(batch), 500):
+                part = batch.slice(start, 500)
+                sets = [s.tobytes() for s in shingle_sets(part["text"], width)]
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array(sets, pa.binary())], ["node", "shingles"])
+
+    # Only what has a likely partner is read again and sent whole.
+    sets = texts.where("id is not null").mapInArrow(gather, "node long, shingles binary")
+    links = _compare(sets.join(clusters, "node"), clusters, percent)
     groups = components(links)
 
     result = every.join(nodes, "content", "left").join(groups, "node", "left")
