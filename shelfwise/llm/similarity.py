@@ -36,7 +36,7 @@ BLOCK = 800
 #: From this power of two on, a set has enough classes of frequent shingles to be found by pairs.
 LEAST_PAIRED = 5
 
-#: Cells of the coarse count by which most candidates can be ruled out.
+#: Least number of cells, a power of two, of the coarse count by which most candidates can be ruled out.
 CELLS = 64
 
 
@@ -92,8 +92,25 @@ def _content(shingles: np.ndarray) -> int:
 
 
 def _coarse(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each cell; 255 stands for 255 or more."""
-    return np.minimum(255, np.bincount((shingles >> np.uint64(50)).astype(np.int64) % CELLS, minlength=CELLS)).astype(np.uint8).tobytes()
+    """How many shingles fall into each cell; 255 stands for 255 or more.
+
+    Large sets have more cells, with four to eight shingles each: in fuller cells unrelated sets look alike.
+    """
+    cells = max(CELLS, 1 << len(shingles).bit_length() >> 3)
+    return np.minimum(255, np.bincount((shingles >> np.uint64(32)).astype(np.int64) % cells, minlength=cells)).astype(np.uint8).tobytes()
+
+
+def most_common(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    """For each pair of coarse counts the most shingles that the two sets can share."""
+    most, widths = np.zeros(len(a), np.int64), np.array([[len(x), len(y)] for x, y in zip(a, b)]).reshape(-1, 2)
+    for pair in np.unique(widths, axis=0):
+        rows = np.flatnonzero((widths == pair).all(axis=1))
+        # Cells are numbered modulo their count, so those of the larger set add up to the smaller one's.
+        x, y = (np.frombuffer(b"".join(side[r] for r in rows), np.uint8).reshape(len(rows), -1, pair.min()) for side in (a, b))
+        shared = np.minimum(x.sum(axis=1, dtype=np.int64), y.sum(axis=1, dtype=np.int64)).sum(axis=1)
+        full = (x == 255).any(axis=(1, 2)) | (y == 255).any(axis=(1, 2))
+        most[rows] = np.where(full, np.iinfo(np.int64).max, shared)
+    return most
 
 
 def linked_pairs(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -205,9 +222,8 @@ def link_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", width
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, CELLS) for c in ("coarse", "coarse2"))
             n, m = batch["n"].to_numpy(), batch["m"].to_numpy()
-            most = np.where(((a == 255) & (b == 255)).any(axis=1), np.minimum(n, m), np.minimum(a, b).sum(axis=1, dtype=np.int64))
+            most = np.minimum(np.minimum(n, m), most_common(batch["coarse"].to_pylist(), batch["coarse2"].to_pylist()))
             keep = pa.array(100 * most >= percent * (n + m - most))
             yield batch.select(["node", "other"]).filter(keep)
 

@@ -57,6 +57,18 @@ def test_frequent_shingles_still_meet(spark):
         assert set(similarity.signatures(one, frequent, 85)) & set(similarity.signatures(other, frequent, 85))
 
 
+def test_coarse_counts_never_hide_shared_shingles():
+    """Also between sets with different numbers of cells; large unrelated sets are told apart."""
+    rng = np.random.default_rng(2)
+    pool = np.unique(rng.integers(0, 1 << 63, 20_000).astype(np.uint64) * np.uint64(2))
+    sets = [pool[:5000], pool[1000:5100], pool[4000:4300], pool[4100:4101], pool[6000:11_000], np.zeros(0, np.uint64), np.arange(300, dtype=np.uint64)]
+    pairs = [(a, b) for a in sets for b in sets]
+    most = similarity.most_common(*([similarity._coarse(x) for x in side] for side in zip(*pairs)))
+    assert all(m >= len(np.intersect1d(a, b)) for m, (a, b) in zip(most, pairs))
+    assert most[4] < 0.85 * 5000
+    assert not len(similarity.most_common([], []))
+
+
 def test_mix_comes_near_its_targets(docs):
     rows = mixing.mix(docs, out="mix").select("source", "text", "mix.*").collect()
     for r in rows:
