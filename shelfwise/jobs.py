@@ -10,7 +10,6 @@ checks.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -287,7 +286,7 @@ def publish_marts(spark: SparkSession, tables_dir: str, root: str | None = None)
     """Write the nine marts under ``root`` (fresh under the shared folder when not given)."""
     root = root or fresh_dir(spark, "marts")
     model = _model(spark, tables_dir)
-    model.materialize(f"{root}/work/{uuid.uuid4().hex}", levels=SupplyChain.MART_LEVELS)
+    model.materialize(fresh_dir(spark, "work"), levels=SupplyChain.MART_LEVELS)
     return publish(model.marts(), root)
 
 
@@ -295,7 +294,7 @@ def quality_gated_publish(spark: SparkSession, tables_dir: str, root: str | None
     """Run every declared check and publish the marts only when no error-level check fails."""
     root = root or fresh_dir(spark, "marts")
     model = _model(spark, tables_dir)
-    model.materialize(f"{root}/work/{uuid.uuid4().hex}")
+    model.materialize(fresh_dir(spark, "work"))
     return gated(model, root)
 
 

@@ -8,7 +8,6 @@ warnings; every other rule is an error. Checks on one table share one scan.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -96,7 +95,6 @@ FRESHNESS = {
     "inventory": FreshnessLimit(dt.timedelta(hours=12), dt.timedelta(hours=24)),
     "shipments": FreshnessLimit(dt.timedelta(hours=24), dt.timedelta(hours=48)),
 }
-DEFAULT_FRESHNESS = FreshnessLimit(dt.timedelta(hours=48), dt.timedelta(hours=96))
 
 _STAGED = {
     "stg_suppliers": "suppliers",
@@ -130,25 +128,6 @@ def table(model: SupplyChain, name: str) -> DataFrame:
     return getattr(model, _MODELS.get(name, name))
 
 
-@dataclass(frozen=True)
-class Rule:
-    table_name: str
-    column_name: str
-    check: str
-    severity: str
-    parent: str | None = None
-
-
-def declared_rules() -> list[Rule]:
-    """All 65 rules in declaration order."""
-    rules = [Rule(t, c, "not_null", "error") for t, cols in NOT_NULL.items() for c in cols]
-    rules += [Rule(t, c, "unique", "error") for t, c in UNIQUE]
-    rules += [
-        Rule(t, c, "relationships", "warn" if t.startswith("stg_") else "error", p) for t, c, p in RELATIONSHIPS
-    ]
-    return rules
-
-
 def staged_not_null(model: SupplyChain) -> DataFrame:
     """Failures of the 14 not-null rules on staged tables: ``model, column_name, failures``."""
     parts = [not_null_failures(table(model, t), t, cols) for t, cols in NOT_NULL.items() if t.startswith("stg_")]
