@@ -97,14 +97,17 @@ def learn(
 
     def count(batches):
         for batch in batches:
-            langs = np.array(batch["lang"].to_pylist(), object)
-            offsets, grams = trigrams(batch["text"])
-            owner = np.repeat(langs, np.diff(offsets))
-            for lang in set(langs):
-                found, n = np.unique(grams[owner == lang], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(n)], ["lang", "gram", "n"]
-                )
+            start = 0
+            for run in runs(batch["text"]):
+                names, code = np.unique(batch["lang"].slice(start, len(run)).to_pylist(), return_inverse=True)
+                start += len(run)
+                offsets, grams = trigrams(run)
+                owner = np.repeat(code.astype(np.int32), np.diff(offsets))
+                for i, lang in enumerate(names.tolist()):
+                    found, n = np.unique(grams[owner == i], return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(n)], ["lang", "gram", "n"]
+                    )
 
     grams = sample.select("lang", "text").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
