@@ -50,7 +50,7 @@ class HistoryStore:
 
     Layout per entity: ``<root>/<entity>/versions/<run id>`` holds a complete
     history, and ``<root>/<entity>/applied`` is an append-only log of
-    ``(version, applied_through, written_at)``. A version counts once its log
+    ``(version, applied_through, loads, written_at)``. A version counts once its log
     row exists, and the log row is appended only after the version is fully
     written, so a run that dies midway leaves the previous version current.
     Versions are never overwritten, so no job reads a folder another writes.
@@ -63,17 +63,17 @@ class HistoryStore:
     def _log_path(self, entity: MasterEntity) -> str:
         return f"{self.root}/{entity.name}/applied"
 
-    def latest(self, entity: MasterEntity) -> tuple[DataFrame | None, dt.datetime | None]:
-        """The current stored history of ``entity`` and the newest load it holds."""
+    def latest(self, entity: MasterEntity) -> tuple[DataFrame | None, dt.datetime | None, int]:
+        """The current stored history of ``entity``, the newest load it holds and its number of loads."""
         try:
             log = self.spark.read.parquet(self._log_path(entity))
         except AnalysisException:
-            return None, None
-        row = log.orderBy(F.col("applied_through").desc(), F.col("written_at").desc()).first()
+            return None, None, 0
+        row = log.orderBy(F.desc("applied_through"), F.desc("loads"), F.desc("written_at")).first()
         if row is None:
-            return None, None
+            return None, None, 0
         history = self.spark.read.parquet(f"{self.root}/{entity.name}/versions/{row['version']}")
-        return history, row["applied_through"]
+        return history, row["applied_through"], row["loads"]
 
     def apply(
         self,
@@ -82,30 +82,37 @@ class HistoryStore:
         until: dt.datetime | None = None,
         written_at: dt.datetime | None = None,
     ) -> DataFrame:
-        """Apply every load newer than the stored one (and not after ``until``).
+        """Apply every load of ``staged`` that the stored history lacks (and not after ``until``).
 
         Loads are applied in ascending time order, each exactly once; with no
         new load nothing is written and the stored history is returned.
+        ``staged`` holds all loads so far. If more of them are as old as the
+        stored history than it has applied, one came late, and the history is
+        replayed from the first load so that the late one takes its place.
         """
-        history, applied = self.latest(entity)
-        pending = staged.where(F.col(entity.key).isNotNull())
-        if applied is not None:
-            pending = pending.where(F.col(LOAD_TIME) > timestamp_literal(applied))
+        history, applied, held = self.latest(entity)
+        loads = staged.where(F.col(entity.key).isNotNull())
         if until is not None:
-            pending = pending.where(F.col(LOAD_TIME) <= timestamp_literal(until))
-        newest = pending.agg(F.max(LOAD_TIME).alias("t")).first()["t"]
-        if newest is None:
+            loads = loads.where(F.col(LOAD_TIME) <= timestamp_literal(until))
+        is_old = F.lit(False) if applied is None else F.col(LOAD_TIME) <= timestamp_literal(applied)
+        newest, old, new = loads.agg(
+            F.max(LOAD_TIME), F.count_distinct(F.when(is_old, F.col(LOAD_TIME))), F.count_distinct(F.when(~is_old, F.col(LOAD_TIME)))
+        ).first()
+        late = old > held and (until is None or until >= applied)
+        if not new and not late:
             if history is None:
                 return replay_loads(staged.limit(0), entity.key, entity.tracked, LOAD_TIME)
             return history
+        if late:
+            history, applied, held = None, None, old
         updated = replay_loads(
             staged, entity.key, entity.tracked, LOAD_TIME, history=history, after=applied, until=newest
         )
         version = uuid.uuid4().hex
         updated.write.parquet(f"{self.root}/{entity.name}/versions/{version}")
         log_row = self.spark.createDataFrame(
-            [(version, newest, written_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "version string, applied_through timestamp_ntz, written_at timestamp_ntz",
+            [(version, newest, held + new, written_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+            "version string, applied_through timestamp_ntz, loads long, written_at timestamp_ntz",
         )
         log_row.write.mode("append").parquet(self._log_path(entity))
         return self.spark.read.parquet(f"{self.root}/{entity.name}/versions/{version}")

@@ -291,11 +291,13 @@ class SupplyChain:
     # Frames the marts read more than once: enriched sales feed demand and
     # warehouse efficiency, stock status feeds stockouts and efficiency.
     MART_LEVELS = (("sales_enriched", "inventory_stock_status"),)
-    # Frames the declared checks read besides the marts, in dependency order.
+    # Frames the declared checks read, in dependency order.
     CHECK_LEVELS = (
         ("dedup_sales", "dedup_inventory", "dedup_shipments"),
         ("sales_enriched", "inventory_stock_status", "shipments_enriched"),
         ("demand_trends",),
+        # Facts are checked by several rules and then published from the same files.
+        ("fct_product_stockouts", "fct_supplier_performance", "fct_regional_sales_demand", "fct_warehouse_efficiency"),
     )
 
     def materialize(self, root: str, levels=None, parallelism: int = 8, histories: bool = True) -> None:
