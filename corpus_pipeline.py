@@ -14,10 +14,15 @@ from shelfwise.llm.storage import stored, table
 
 
 def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without text or letters."""
+    """Drop documents in none of the languages that the labelled ones are written in.
+
+    Without labelled text there is nothing to compare with, so only documents without letters go.
+    """
     model = language.learn(docs)
+    if not model.masks.any():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, model, out="_language")
-    return found.where(F.col("_language.lang") != language.UNDETERMINED).drop("_language")
+    return found.where(F.col("_language.score") > 0).drop("_language")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
