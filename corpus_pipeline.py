@@ -26,10 +26,18 @@ def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies."""
-    groups = similarity.link_similar(docs, width=5, percent=80)
-    copies = stored(groups.where("component_id <> doc_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near copies: the one with the smallest id, null last.
+
+    Rows are told apart by a number of their own, as ids can repeat or be missing. It is
+    stored with them, so that it stays the same whenever they are read.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = similarity.link_similar(rows, key="_row", width=5, percent=80)
+    members = stored(groups.join(rows.select("_row", "doc_id"), "_row"), "near-copies")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = members.groupBy("component_id").agg(F.min(place)["_row"].alias("kept"), F.count("*").alias("n")).where("n > 1")
+    copies = members.join(kept, "component_id").where("_row <> kept").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,3 +15,14 @@ def test_documents_in_no_known_language_go(spark):
     kept = lambda d: sorted(r["doc_id"] for r in corpus_pipeline.identified_languages(spark, d, "").collect())
     assert kept(docs) == [1, 2, 3]
     assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == [1, 2, 3, 4]
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    """Also where copies share an id or have none, and where a copy shares its id with another text."""
+    text = {c: " ".join(f"{c}{i}" for i in range(30)) for c in "abcd"}
+    rows = [(1, text["a"]), (1, text["a"]), (None, text["b"]), (None, text["b"]), (2, text["a"]), (2, text["c"]), (None, text["d"]), (9, text["d"]), (5, None), (5, None)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], SCHEMA).repartition(3)
+    kept = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str)
+    assert found == sorted([(1, text["a"]), (None, text["b"]), (2, text["c"]), (9, text["d"]), (5, None), (5, None)], key=str)
