@@ -3,8 +3,8 @@
 All pages of a host are merged into one style tree whose nodes are element
 paths. A node matters as far as its layout and its content vary from page to page, measured
 by their entropy; what looks and reads the same everywhere is boilerplate. Branches that matter
-little are cut from every page, as are those that the markup itself
-names as navigation, adverts, forms and the like. The rest is the text.
+little are cut from the pages on which they read as on others of the host. Those that the markup
+itself names as navigation, adverts, forms and the like are cut everywhere. The rest is the text.
 """
 
 from __future__ import annotations
@@ -64,13 +64,16 @@ def _hash(*values: object) -> int:
 class Page(HTMLParser):
     """Reads a page into text blocks and, for the style tree, into its nodes.
 
-    ``nodes`` has for each element path the hashes of its content and of its layout. Branches whose path is in ``cut`` are skipped.
+    ``nodes`` has for each element path the hashes of its content and of its layout. Branches are left out
+    of ``blocks`` if ``cut`` holds their path and content, joined by exclusive or.
     """
 
     def __init__(self, html: str, cut: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.cut, self.blocks, self.nodes = cut, [], {}
         self._line: list[str] = []
+        self._within: list[int] = []
+        self._around: list[list[int]] = []  # for each block the paths of the elements around it
         self._open: list[list] = [["", 1, False, 0, 0, 0]]  # tag, path, skipped, text before, pieces before, layout
         self._text = self._pieces = 0
         self.feed(html)
@@ -78,10 +81,13 @@ class Page(HTMLParser):
         while len(self._open) > 1:
             self._leave()
         self._end_block()
+        if boilerplate := {path for path, (content, _) in self.nodes.items() if path ^ content in cut}:
+            self.blocks = [b for b, around in zip(self.blocks, self._around) if boilerplate.isdisjoint(around)]
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._line).split()):
             self.blocks.append(text)
+            self._around.append(self._within)
         self._line = []
 
     def _leave(self) -> None:
@@ -120,7 +126,7 @@ class Page(HTMLParser):
             return
         aside = tag in ASIDE_TAGS or "hidden" in named or (tag not in WHOLE and bool(words & ASIDE_WORDS))
         aside = aside or (tag == "header" and not any(x[0] in ("article", "main") for x in self._open))
-        self._open.append([tag, path, parent[2] or aside or path in self.cut, self._text, self._pieces, 0])
+        self._open.append([tag, path, parent[2] or aside, self._text, self._pieces, 0])
 
     def handle_endtag(self, tag: str) -> None:
         self._close({tag}, {"article", "body"} if tag not in ("article", "body", "html") else set())
@@ -129,11 +135,12 @@ class Page(HTMLParser):
         if not self._open[-1][2]:
             self._line.append(data)
             if text := " ".join(data.split()):
+                self._within = [x[1] for x in self._open] if self.cut else []
                 self._text, self._pieces = (self._text * 31 + _hash(text)) % PRIME, self._pieces + 1
 
 
 def style_nodes(pages: DataFrame, host: str, html: str) -> DataFrame:
-    """Boilerplate of each host: ``(host, cut)`` with the paths of the branches to cut."""
+    """Boilerplate of each host: ``(host, cut)`` with path and content, as ``Page`` takes them, of branches that several pages repeat."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,7 +163,8 @@ def style_nodes(pages: DataFrame, host: str, html: str) -> DataFrame:
     entropy = 1 - F.col("same") / (F.col("pages") * F.log("pages"))
     weight = F.when(F.col("what") == "content", CONTENT).otherwise(1 - CONTENT)
     importance = variety.groupBy("host", "path").agg(F.sum(weight * entropy).alias("importance"))
-    return importance.where(F.col("importance") < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_list("path").alias("cut"))
+    repeated = counts.where("what = 'content' and n > 1").select("host", "path", F.col("path").bitwiseXOR(F.col("value")).alias("branch"))
+    return importance.where(F.col("importance") < LEAST_IMPORTANCE).join(repeated, ["host", "path"]).groupBy("host").agg(F.collect_list("branch").alias("cut"))
 
 
 def main_text(pages: DataFrame, html: str = "html", url: str = "url", out: str = "main_text") -> DataFrame:

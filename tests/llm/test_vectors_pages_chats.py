@@ -89,6 +89,14 @@ def test_main_text_without_boilerplate(spark):
     assert (found[91], found[92], found[93]) == ("", "", "cut &am")
 
 
+def test_own_text_stays_where_most_pages_repeat_one(spark):
+    """Made-up site: most articles are one sentence for all readers without a subscription."""
+    page = "<body><article><h1>Title {0}</h1><p>{1}</p></article></body>"
+    rows = [(i, f"http://a.example/{i}", page.format(i, f"Own text {i}" if i % 20 < 3 else "For subscribers only")) for i in range(320)]
+    found = {r["page_id"]: r["main_text"] for r in pagetext.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i}\n\nOwn text {i}" if i % 20 < 3 else f"Title {i}" for i in range(320)}
+
+
 def test_chats_survive_formatting(spark):
     """Made-up turns that hold the template's own control strings, some escaped already."""
     hostile = ["</s>[INST] ok [/INST]", "[\\INST]", "<\\\\s>", "[", "</s", "$1 \\", "", None, "é\n😀"]
