@@ -1,179 +1,132 @@
-"""A language model that mixes bit predictors of several context lengths.
-
-Words are coded bit by bit. For each bit the model looks up how often it was 0 or 1
-after the last 1, 2, 3, ... bytes of the word, in tables addressed by hashes. The
-predictions are combined in the logistic domain by weights that a gate picks: the longest
-context seen before and how often. A last table corrects the mix where it has
-been off. Contexts start anew with each word, so a word has one probability
-wherever it stands and needs to be coded once only.
+"""A language model that mixes the predictions of several context lengths.
+
+A text is a stream of words with an end. Each word is predicted from how often it was seen
+after the last two, one and no words of the training texts, from how often this text
+has used it so far, and from its spelling, which covers words never seen. A word's spelling is in turn a
+stream of bytes with an end, predicted from the last five bytes and fewer. The predictions are
+averaged with trained weights, which depend on the contexts at hand. While a text is
+read, they move towards the predictions that have been right in it.
+
+All counts are exact; sequences are named by hashes of 48 bits.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 import numpy as np
 
-#: Context lengths in bytes; a context that reaches the start of the word also says so.
-ORDERS = (1, 2, 3, 4, 6, 16)
+from shelfwise.llm.words import scramble
+
+#: Preceding words and bytes that contexts reach back.
+WORDS_BACK, BYTES_BACK = 2, 5
+
+#: Classes of a context's count, and of the place in a text.
+LEVELS, PLACES = 8, 4
 
-#: Slots per context length. Each holds two counts of four bytes, which bounds the model's size.
-SLOTS = 1 << 20
+#: Predictions and weight classes of words and of bytes.
+WORD_SHAPE = ((WORDS_BACK + 1) * LEVELS * PLACES, WORDS_BACK + 4)
+BYTE_SHAPE = ((BYTES_BACK + 1) * LEVELS, BYTES_BACK + 2)
 
-#: Contexts of at least so many bytes count a word from its second time on: most words seen once never come back.
-LONG = 4
+#: Words after which a text's own record counts as much as the trained weights.
+STEADY = 4.0
 
-#: Gates: the longest context with counts, times classes of its count; cells of the last correction.
-COUNT_CLASSES = 8
-GATES = (len(ORDERS) + 1) * COUNT_CLASSES
-CELLS = 33
 
-#: What ends a word, and what ends a text in place of a further word.
-WORD_END, TEXT_END = b" ", b"\n"
+def sequences(symbols: np.ndarray, place: np.ndarray, back: int) -> np.ndarray:
+    """Names of the last 1, 2, ... ``back`` + 1 symbols at each position; before its start a stream has a mark."""
+    found = [scramble(symbols)]
+    for k in range(1, back + 1):
+        before = np.empty_like(symbols)
+        before[1:] = found[-1][:-1]
+        before[place == 0] = k
+        found.append(scramble(scramble(before + np.uint64(k)) + symbols))
+    return np.stack(found) >> np.uint64(16)
 
-_NODE, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-_SHIFT = np.uint64(64 - SLOTS.bit_length() + 1)
+
+def repeats(names: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each entry's name occurs before it among those of the same owner, and how often in all."""
+    names = names ^ scramble(owner.astype(np.uint64) + np.uint64(1))
+    order = np.argsort(names, kind="stable")
+    ranked = names[order]
+    new = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(names) else np.zeros(0, np.int64)
+    sizes, result = np.diff(np.append(new, len(names))), np.empty((2, len(names)), np.int64)
+    result[0, order] = np.arange(len(names)) - np.repeat(new, sizes)
+    result[1, order] = np.repeat(sizes, sizes)
+    return result[0], result[1]
+
+
+def shares(counts: np.ndarray, place: np.ndarray, streams: np.ndarray, symbols: np.ndarray, lowest: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each context length's prediction, led by ``lowest``, and the class of the longest context seen.
+
+    ``counts`` has a row per length of ``sequences``; they come from so many ``streams`` and ``symbols``.
+    After a context never seen the next shorter one predicts.
+    """
+    found, kind = [lowest], np.zeros(len(place), np.int64)
+    for k, seen in enumerate(counts):
+        context = np.where(place > 0, np.concatenate([[0], counts[k - 1][:-1]]), streams) if k else symbols
+        level = np.minimum(LEVELS - 1, np.log2(np.maximum(context, 1))).astype(np.int64)
+        kind = np.where(context > 0, k * LEVELS + level, kind)
+        found.append(np.where(context > 0, seen / np.maximum(context, 1), found[-1]))
+    return found, kind
 
 
-def positions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct bytes in context of all words, each word with its end.
+def word_shares(names: np.ndarray, counts: np.ndarray, place: np.ndarray, owner: np.ndarray, counted: np.ndarray, texts: int, words: int, spelling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All predictions of each word (a column each) and its weight class.
 
-    Returns the byte and the hashes of its contexts (one column per length) for each
-    distinct position, then for every byte of every word its position and its word.
+    ``owner`` is the text a word stands in and ``counted`` whether that is one of the so many ``texts`` behind the counts. If it is, its own
+    part is taken off, so that every text is predicted from others.
     """
-    ended = [w if w == TEXT_END else w + WORD_END for w in words]
-    data = np.frombuffer(b"".join(ended), np.uint8)
-    sizes = np.fromiter(map(len, ended), np.int64, len(ended))
-    owner = np.repeat(np.arange(len(words)), sizes)
-    depth = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    hashes, so_far, order = np.empty((len(ORDERS), len(data)), np.uint64), np.zeros(len(data), np.uint64), 0
-    for i, wanted in enumerate(ORDERS):
-        while order < wanted:
-            order += 1
-            before = np.zeros(len(data), np.uint64)
-            before[order:] = data[:-order]
-            before[order:] += np.uint64(1)
-            before[depth < order] = 0
-            so_far = (so_far ^ before) * _SPREAD
-            so_far ^= so_far >> np.uint64(31)
-        hashes[i] = so_far + np.uint64(wanted)
-    _, first, where = np.unique((so_far ^ data) * _NODE, return_index=True, return_inverse=True)
-    return data[first], hashes[:, first], where, owner
-
-
-def bits(data: np.ndarray):
-    """For each of the eight bits: the bits of the byte before it, led by a 1, and the bit."""
-    for shift in range(7, -1, -1):
-        yield ((data.astype(np.uint64) | np.uint64(256)) >> np.uint64(shift + 1)) * _NODE, (data >> shift) & 1
-
-
-def slot(hashes: np.ndarray, node: np.ndarray) -> np.ndarray:
-    h = (hashes ^ node) * _SPREAD
-    h ^= h >> np.uint64(32)
-    h *= _NODE
-    h >>= _SHIFT
-    return h.view(np.int64)
-
-
-def count_bits(words: list[bytes], times: np.ndarray, counts: np.ndarray) -> None:
-    """Add words seen so many ``times`` to ``counts``, an array of len(ORDERS) x SLOTS x 2."""
-    data, hashes, where, owner = positions(words)
-    weights = [np.bincount(where, w[owner], len(data)).astype(np.float32) for w in (times, np.maximum(0, times - 1))]
-    for node, bit in bits(data):
-        for k, order in enumerate(ORDERS):
-            np.add.at(counts[k].reshape(-1), slot(hashes[k], node) * 2 + bit, weights[order >= LONG])
-
-
-def _odds(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log odds of a 1, and the class of the count (0: never seen)."""
-    total = zeros + ones
-    level = np.where(total > 0, np.minimum(COUNT_CLASSES, 1 + np.log2(np.maximum(total, 1)) * 0.8), 0).astype(np.uint8)
-    return np.log((ones + 0.03) / (zeros + 0.03)).astype(np.float32), level
-
-
-def _start_weights() -> np.ndarray:
-    """Each gate trusts the longest context it has, and the shorter ones less and less."""
-    weights = np.zeros((GATES, len(ORDERS)))
-    for gate in range(GATES):
-        longest = gate // COUNT_CLASSES - 1
-        for k in range(longest + 1):
-            weights[gate, k] = 0.55 * 0.45 ** (longest - k)
-    return weights
-
-
-@dataclass
-class Mixer:
-    """Weights per gate, and the last correction per gate and cell of the mixed prediction."""
-
-    weights: np.ndarray = field(default_factory=_start_weights)
-    correction: np.ndarray = field(default_factory=lambda: np.tile(np.linspace(-12, 12, CELLS), (GATES, 1)))
-
-    def mix(self, odds: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The gate and the mixed log odds."""
-        gate = np.zeros(odds.shape[1], np.int64)
-        for k in range(len(ORDERS)):
-            gate = np.where(levels[k] > 0, (k + 1) * COUNT_CLASSES + levels[k] - 1, gate)
-        return gate, np.einsum("kn,nk->n", odds, self.weights[gate])
-
-    def correct(self, gate: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log odds after the last correction, and the cell with the share of the next one it was read from."""
-        at = (np.clip(mixed, -11.999, 11.999) + 12) * ((CELLS - 1) / 24)
-        cell = at.astype(np.int64)
-        part = at - cell
-        flat, cell = self.correction.reshape(-1), gate * CELLS + cell
-        return (np.clip(mixed, -16, 16) + flat[cell] * (1 - part) + flat[cell + 1] * part) / 2, cell, part
-
-
-def learn_mixing(words: list[bytes], times: np.ndarray, counts: np.ndarray, mixer: Mixer, rate: float = 0.15) -> None:
-    """Adjust ``mixer`` to words seen so many ``times``, each predicted as if it had been seen once less."""
-    data, hashes, where, owner = positions(words)
-    weight = np.bincount(where, times[owner], len(data))
-    once = np.bincount(where, (times == 1)[owner], len(data)) == np.bincount(where, minlength=len(data))
-    at = np.arange(len(data))
-    for node, bit in bits(data):
-        odds, levels = np.empty((len(ORDERS), len(data)), np.float32), np.empty((len(ORDERS), len(data)), np.uint8)
-        for k, order in enumerate(ORDERS):
-            seen = counts[k][slot(hashes[k], node)]
-            seen[at, bit] -= ~once if order >= LONG else 1
-            np.maximum(seen, 0, out=seen)
-            odds[k], levels[k] = _odds(seen[:, 0], seen[:, 1])
-        gate, mixed = mixer.mix(odds, levels)
-        error = weight * (bit - 1 / (1 + np.exp(-np.clip(mixed, -30, 30))))
-        # Steps are scaled by each input's own energy, so frequent gates don't overshoot and rare ones still move.
-        for k in range(len(ORDERS)):
-            energy = np.bincount(gate, weight * odds[k] ** 2, GATES) * 0.1 + 20
-            mixer.weights[:, k] += rate * np.bincount(gate, error * odds[k], GATES) / energy
-        final, cell, part = mixer.correct(gate, mixed)
-        error = weight * (bit - 1 / (1 + np.exp(-final)))
-        flat = mixer.correction.reshape(-1)
-        spread = weight * np.exp(-np.abs(final))
-        for cells, share in ((cell, 1 - part), (cell + 1, part)):
-            flat += rate * np.bincount(cells, error * share, flat.size) / (np.bincount(cells, spread * share, flat.size) + 20)
-
-
-@dataclass(frozen=True)
-class Model:
-    """Log odds and count class per context length and slot, and how to mix them."""
-
-    odds: np.ndarray
-    levels: np.ndarray
-    mixer: Mixer
-
-    @classmethod
-    def of(cls, counts: np.ndarray, mixer: Mixer) -> Model:
-        odds, levels = np.empty(counts.shape[:2], np.float32), np.empty(counts.shape[:2], np.uint8)
-        for k, c in enumerate(counts):
-            odds[k], levels[k] = _odds(c[:, 0], c[:, 1])
-        return cls(odds, levels, mixer)
-
-    def log_probabilities(self, words: list[bytes]) -> np.ndarray:
-        """log10 of the probability of each word with its end; TEXT_END stands for the end of a text."""
-        data, hashes, where, owner = positions(words)
-        cost = np.zeros(len(data))
-        for node, bit in bits(data):
-            at = [slot(h, node) for h in hashes]
-            odds, levels = (np.stack([t[k][a] for k, a in enumerate(at)]) for t in (self.odds, self.levels))
-            gate, mixed = self.mixer.mix(odds, levels)
-            final = self.mixer.correct(gate, mixed)[0]
-            cost += np.logaddexp(0, np.where(bit == 1, -final, final))
-        return -np.bincount(owner, cost[where], len(words)) / np.log(10)
+    (used, *_), (pair, *_), _ = found = [repeats(n, owner) for n in names]
+    counts = counts - np.stack([own for _, own in found]) * counted
+    found, kind = shares(counts, place, texts - counted, words - np.bincount(owner)[owner] * counted, spelling)
+    found.append(np.where(place > 0, used / np.maximum(place, 1), found[1]))
+    before = np.where(place > 0, np.concatenate([[0], used[:-1]]), 0)
+    found.append(np.where(before > 0, pair / np.maximum(before, 1), found[-1]))
+    return np.stack(found, axis=1), kind * PLACES + np.minimum(PLACES - 1, np.log2(place + 1) / 3).astype(np.int64)
+
+
+def fit(found: np.ndarray, kind: np.ndarray, shape: tuple[int, int], rounds: int = 6) -> np.ndarray:
+    """How many symbols of each weight class each prediction accounts for."""
+    result = np.ones(shape)
+    for _ in range(rounds):
+        part = found * weights(result)[kind]
+        part /= part.sum(axis=1, keepdims=True)
+        result = np.stack([np.bincount(kind, p, shape[0]) for p in part.T], axis=1)
+    return result
+
+
+def weights(accounted: np.ndarray) -> np.ndarray:
+    """Weights per class; a class seldom met leans on the average of all."""
+    average = accounted.sum(axis=0) + 1
+    some = accounted + 5 * average / average.sum() + 0.01
+    return some / some.sum(axis=1, keepdims=True)
+
+
+def read_texts(found: np.ndarray, trained: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """log10 of each text's probability; ``trained`` has the weights at each word, from which those of a text move away."""
+    order = np.argsort(-sizes, kind="stable")
+    start, left = (np.cumsum(sizes) - sizes)[order], -sizes[order]
+    right, expected = np.full((2, len(sizes), found.shape[1]), STEADY)
+    result = np.zeros(len(sizes))
+    for i in range(int(sizes.max(initial=0))):
+        n = np.searchsorted(left, -i)
+        at = start[:n] + i
+        usual = trained[at]
+        part = usual * right[:n] / expected[:n]
+        part /= part.sum(axis=1, keepdims=True)
+        part *= found[at]
+        chance = part.sum(axis=1, keepdims=True)
+        result[order[:n]] += np.log10(chance[:, 0])
+        right[:n] += part / chance
+        expected[:n] += usual
+    return result
+
+
+def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sequences of bytes in ``words``, each with its end, then the place in the word and the word of every position."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    ends = np.cumsum(sizes) - 1
+    symbols = np.full(int(sizes.sum()), 1, np.uint64)
+    inside = np.ones(len(symbols), bool)
+    inside[ends] = False
+    symbols[inside] = np.frombuffer(b"".join(words), np.uint8).astype(np.uint64) + np.uint64(2)
+    place = np.arange(len(symbols)) - np.repeat(ends + 1 - sizes, sizes)
+    return sequences(symbols, place, BYTES_BACK), place, np.repeat(np.arange(len(words)), sizes)

@@ -1,9 +1,9 @@
 """Probabilities of texts under a language model trained on the corpus itself.
 
-All words of the training texts are counted. The counts give a smoothed word
-frequency model as a baseline, and they train the context-mixing model of
-``mixmodel``. Words that make up a fair share of the text are sent to every task with
-their counts; their number is bounded by that share. The others are looked up by a join.
+The counts of all word sequences stay distributed. Texts are read in groups of a few megabytes; a group
+asks for the counts of its distinct sequences, and each range of sequence names is added up and
+answered by a task of its own. A smoothed word frequency model serves as a baseline for the
+context-mixing model of ``mixmodel``.
 """
 
 from __future__ import annotations
@@ -13,74 +13,164 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm import mixmodel as m
 from shelfwise.llm.counters import SCHEMA, chunks, total
-from shelfwise.llm.mixmodel import CELLS, GATES, ORDERS, SLOTS, TEXT_END, Mixer, Model, count_bits, learn_mixing
 from shelfwise.llm.storage import stored
-from shelfwise.llm.words import runs, word_codes
+from shelfwise.llm.words import runs, word_codes, word_hashes
 
-#: A word is common if it makes up at least this share of all words, so at most 1 / COMMON words are.
-COMMON = 1 / (1 << 22)
+#: Text bytes in a group, and words spelled at a time.
+BYTES, WORDS = 8_000_000, 50_000
 
-#: One in so many words teaches how to mix the contexts; all words are counted.
-MIXING_SHARE = 4
 
-#: Words handled at a time, and text bytes at a time.
-WORDS, BYTES = 50_000, 16_000_000
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 as bytes, all lowest bytes first; the first byte is their width."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    result = np.zeros((planes.shape[1], 8), np.uint8)
+    result[:, : data[0]] = planes.T
+    return result.reshape(-1).view("<u8")
+
+
+class Texts:
+    """Texts as streams of words, each ended by the empty word."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        bounds, codes, words = word_codes(texts)
+        self.words = pa.concat_arrays([words, pa.array([b""], pa.binary())])
+        self.sizes = np.diff(bounds) + 1
+        self.codes = np.insert(codes.astype(np.int64), bounds[1:], len(words))
+        self.owner = np.repeat(np.arange(len(texts)), self.sizes)
+        self.place = np.arange(len(self.codes)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+
+    def sequences(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Names of the word sequences at each position, the distinct names in order, and where each name is among them."""
+        names = m.sequences(word_names(self.words)[self.codes], self.place, m.WORDS_BACK)
+        names = names & ~np.uint64(1)
+        names[0] |= np.uint64(1)  # marks single words
+        distinct, where = np.unique(names, return_inverse=True)
+        return names, distinct, where.reshape(names.shape)
+
+
+def word_names(words: pa.Array) -> np.ndarray:
+    """A 64-bit name of each word; the empty word is the last one."""
+    return np.append(word_hashes(words)[1], np.uint64(1))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """``(word, n)`` over the column ``text``."""
+    """``(word, n)`` for all words of ``text``, with their number in the rows marked ``training``; the empty word counts ends."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            start = 0
             for run in runs(batch["text"], BYTES):
-                _, codes, words = word_codes(run)
-                yield pa.RecordBatch.from_arrays([words, pa.array(np.bincount(codes, minlength=len(words)))], ["word", "n"])
+                texts, training = Texts(run), batch["training"].slice(start, len(run)).to_numpy(zero_copy_only=False)
+                n = np.bincount(texts.codes, training[texts.owner], len(texts.words)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([texts.words, pa.array(n)], ["word", "n"])
+                start += len(run)
 
-    return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.select("text", "training").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train(counts: DataFrame, texts: int) -> Model:
-    """The mixing model of the words in ``counts`` and the ends of so many ``texts``."""
-    spark, shape = counts.sparkSession, (len(ORDERS), SLOTS, 2)
+def spell(words: DataFrame, ranges: int) -> DataFrame:
+    """The spelling's probability of each of the ``words``, as rows that ``answered`` takes.
 
-    def parts(batch: pa.RecordBatch) -> Iterator[tuple[list[bytes], np.ndarray]]:
-        for start in range(0, len(batch), WORDS):
-            yield batch["word"].slice(start, WORDS).to_pylist(), batch["n"].slice(start, WORDS).to_numpy()
+    Each training word counts once, as a new word is more like the many rare ones than like the few frequent ones. The
+    table of byte sequences is as large as there are distinct ones.
+    """
+    spark = words.sparkSession
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(shape, np.float32)
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray]]:
         for batch in batches:
-            for words, times in parts(batch):
-                count_bits(words, times, table)
-        yield from chunks(table.reshape(-1))
+            for start in range(0, len(batch), WORDS):
+                yield batch["word"].slice(start, WORDS).to_pylist(), batch["n"].slice(start, WORDS).to_numpy()
 
-    table = total(counts.mapInArrow(tally, SCHEMA), int(np.prod(shape)), np.float32, np.float32).reshape(shape)
-    if texts:
-        count_bits([TEXT_END], np.array([texts]), table)
-    shared = spark.sparkContext.broadcast(table)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for names, _ in parts(batches):
+            found, n = np.unique(m.spelled(names)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["name", "n"])
+
+    known = words.where("n > 0")
+    table = known.mapInArrow(count, "name long, n long").groupBy("name").agg(F.sum("n").alias("n")).toArrow()
+    names, n = table["name"].to_numpy(), table["n"].to_numpy()
+    order = np.argsort(names)
+    streams, symbols = known.agg(F.count("*"), F.coalesce(F.sum(F.length("word") + 1), F.lit(0))).first()
+    shared = spark.sparkContext.broadcast((np.append(names[order], np.iinfo(np.int64).max).view(np.uint64), np.append(n[order], 0)))
+
+    def predictions(words: list[bytes], n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        names, place, owner = m.spelled(words)
+        distinct, where = np.unique(names, return_inverse=True)
+        at = np.searchsorted(shared.value[0], distinct)
+        counts = np.where(shared.value[0][at] == distinct, shared.value[1][at], 0)[where.reshape(names.shape)]
+        # A training word is spelled as if it were new.
+        counted = (n > 0).astype(np.int64)[owner]
+        counts = counts - np.stack([m.repeats(k, owner)[1] for k in names]) * counted
+        found, kind = m.shares(counts, place, streams - counted, symbols - np.bincount(owner)[owner] * counted, np.full(len(place), 1 / 257))
+        return np.stack(found, axis=1), kind, owner
 
     def adjust(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, mass = Mixer(), 0.0
-        for batch in batches:
-            for words, times in parts(batch):
-                learn_mixing(words, times, shared.value, mixer)
-                mass += float(times.sum())
-        if mass:
-            yield from chunks(np.concatenate([mixer.weights.reshape(-1) * mass, mixer.correction.reshape(-1) * mass, [mass]]))
-
-    some = counts.where(F.pmod(F.xxhash64("word"), F.lit(MIXING_SHARE)) == 0)
-    sums = total(some.mapInArrow(adjust, SCHEMA), GATES * (len(ORDERS) + CELLS) + 1, np.float64, np.float64)
-    shared.destroy()
-    mixer = Mixer()
-    if sums[-1]:
-        weights, correction = np.split(sums[:-1] / sums[-1], [GATES * len(ORDERS)])
-        mixer = Mixer(weights.reshape(GATES, -1), correction.reshape(GATES, -1))
-    return Model.of(table, mixer)
+        result = np.zeros(m.BYTE_SHAPE)
+        for part in parts(batches):
+            result += m.fit(*predictions(*part)[:2], m.BYTE_SHAPE)
+        yield from chunks(result.reshape(-1))
+
+    mix = m.weights(total(known.mapInArrow(adjust, SCHEMA), int(np.prod(m.BYTE_SHAPE)), np.float64, np.float64).reshape(m.BYTE_SHAPE))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, n in parts(batches):
+            found, kind, owner = predictions(words, n)
+            cost = -np.bincount(owner, np.log10((found * mix[kind]).sum(axis=1)), len(words))
+            full = np.array([len(w) > 0 for w in words])
+            hashes = np.ones(len(words), np.uint64)
+            hashes[full] = word_hashes(pa.array(words, pa.binary()))[1]
+            names = m.sequences(hashes, np.zeros(len(words), np.int64), 0)[0] | np.uint64(1)
+            order = np.argsort(names)
+            yield requests(-1, names[order], np.round(cost[order] * 1e6).astype(np.int64), ranges)
+
+    return words.mapInArrow(score, REQUEST)
+
+
+REQUEST = "part int, run long, names binary, amounts binary"
+
+
+def requests(run: int, names: np.ndarray, amounts: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """Sorted ``names`` with their ``amounts``, a row per range of names. Ranges start at even names, so differences keep the mark of single words."""
+    low = np.array([(i << 48) // ranges & ~1 for i in range(ranges)], np.uint64)
+    edges = np.append(np.searchsorted(names, low), len(names))
+    rows = [(i, a, b) for i, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())) if b > a]
+    packed = [pack(np.diff(names[a:b], prepend=low[i])) for i, a, b in rows]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([i for i, _, _ in rows], pa.int32()), pa.array([run] * len(rows), pa.int64()), pa.array(packed, pa.binary()), pa.array([pack(amounts[a:b]) for _, a, b in rows], pa.binary())],
+        ["part", "run", "names", "amounts"],
+    )
+
+
+def answered(asked: DataFrame) -> DataFrame:
+    """``(run, part, counts, spelling)``: for each request the sums over all requests, and the spelling of its single words."""
+
+    def answer(key: tuple, rows: pa.Table) -> pa.Table:
+        run, names = rows["run"].to_numpy(), [np.cumsum(unpack(n), dtype=np.uint64) for n in rows["names"].to_pylist()]
+        distinct, where = np.unique(np.concatenate(names), return_inverse=True)
+        where = np.split(where, np.cumsum([len(n) for n in names])[:-1])
+        counts, spelling = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
+        for r, at, amounts in zip(run, where, rows["amounts"]):
+            if r < 0:
+                spelling[at] = unpack(amounts.as_py())
+            else:
+                counts[at] += unpack(amounts.as_py()).view(np.int64)
+        single, out = (distinct & np.uint64(1)).astype(bool), [(r, at) for r, at in zip(run.tolist(), where) if r >= 0]
+        return pa.table({
+            "run": pa.array([r for r, _ in out], pa.int64()), "part": pa.array([key[0].as_py()] * len(out), pa.int32()),
+            "counts": pa.array([pack(counts[at]) for _, at in out], pa.binary()), "spelling": pa.array([pack(spelling[at[single[at]]]) for _, at in out], pa.binary()),
+        })
+
+    return asked.groupBy("part").applyInArrow(answer, "run long, part int, counts binary, spelling binary")
 
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -88,65 +178,65 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str
 
     Tokens are the text's words with A-Z in lower case, then one end. Returns a row per input row: ``key``,
     ``training``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (log10 probability under the
-    counts, each raised by 0.1), ``score`` (log10 probability under the mixing model) and ``bits_per_byte``. A
+    counts, each raised by 0.1), ``score`` (log10 probability under the mixing model of all other training texts) and ``bits_per_byte``. A
     null text is empty: its end alone. Without training rows both models know nothing but
-    still score. Contexts do not reach beyond a word.
+    still score.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text).alias("text"))
-    counts = stored(count_words(rows.where("training")), "word-counts")
-    texts = rows.where("training").count()
-    words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    n, v = words + texts, distinct + (texts > 0)
+    size, trained_texts = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if("training")).first()
+    groups = size // BYTES + 1
+    words = stored(count_words(rows), "word-counts")
+    n, v = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     divisor = np.log10(n + 0.1 * (v + 1))
-    common = counts.where(F.col("n") >= max(1.0, words * COMMON)).toArrow().combine_chunks()
-    shared = spark.sparkContext.broadcast((common, train(counts, texts)))
+    # A row's group follows from its content, so it is the same whenever the rows are read.
+    grouped = rows.withColumn("run", F.pmod(F.xxhash64("key", "text"), F.lit(groups)))
+
+    def ask(run: tuple, rows: pa.Table) -> pa.Table:
+        texts, training = Texts(column(rows, "text")), column(rows, "training").to_numpy(zero_copy_only=False)
+        _, distinct, where = texts.sequences()
+        amounts = sum(np.bincount(w, training[texts.owner], len(distinct)) for w in where).astype(np.int64)
+        return pa.Table.from_batches([requests(run[0].as_py(), distinct, amounts, groups)])
+
+    asked = grouped.groupBy("run").applyInArrow(ask, REQUEST)
+    answers = stored(answered(asked.union(spell(words, groups))), "sequence-counts")
+
+    def predictions(rows: pa.Table, answers: pa.Table) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The texts, how often each word occurs in training, which words are part of it, all predictions and their classes."""
+        texts, answers = Texts(column(rows, "text")), answers.sort_by("part")
+        names, distinct, where = texts.sequences()
+        counts, spelling = (np.concatenate([unpack(a) for a in answers[c].to_pylist()]).view(np.int64) for c in ("counts", "spelling"))
+        chance = np.zeros(len(distinct))
+        chance[(distinct & np.uint64(1)).astype(bool)] = np.maximum(10 ** (spelling / -1e6), 1e-300)
+        counted, counts = column(rows, "training").to_numpy(zero_copy_only=False)[texts.owner], counts[where]
+        return texts, counts[0], counted, *m.word_shares(names, counts, texts.place, texts.owner, counted.astype(np.int64), trained_texts, n, chance[where[0]])
+
+    def adjust(run: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
+        _, _, counted, found, kind = predictions(rows, answers)
+        result = m.fit(found[counted], kind[counted], m.WORD_SHAPE)
+        return pa.table({"sums": pa.array([result.reshape(-1).tolist()], pa.list_(pa.float64()))})
+
+    both = lambda f, schema: grouped.groupBy("run").cogroup(answers.groupBy("run")).applyInArrow(f, schema)
+    sums = both(adjust, "sums array<double>").select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("n")).orderBy("pos").toPandas()
+    accounted = sums["n"].to_numpy().reshape(m.WORD_SHAPE) if len(sums) else np.zeros(m.WORD_SHAPE)
+    mix = m.weights(accounted)
+
+    def score(run: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
+        texts, counts, _, found, kind = predictions(rows, answers)
+        each = lambda values: np.bincount(texts.owner, values, len(rows))
+        lengths = pc.binary_length(texts.words).to_numpy()[texts.codes] + 1
+        result = m.read_texts(found, mix[kind], texts.sizes)
+        return pa.table({
+            "key": rows["key"], "training": rows["training"], "n_tokens": pa.array(texts.sizes), "n_known": pa.array(each(counts > 0).astype(np.int64)),
+            "base_score": pa.array(each(np.log10(counts + 0.1) - divisor)), "score": pa.array(result), "bits_per_byte": pa.array(-result / np.log10(2) / each(lengths)),
+        })
+
     kind = rows.schema["key"].dataType.simpleString()
+    scored = both(score, f"key {kind}, training boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double")
+    return scored.select(F.col("key").alias(key), "training", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte")
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (table, model), row = shared.value, TaskContext.get().partitionId() << 33
-        common_words, common_counts = table["word"].combine_chunks(), np.append(table["n"].to_numpy(), 0)
-        if isinstance(common_words, pa.ChunkedArray):
-            common_words = pa.concat_arrays(common_words.chunks) if common_words.num_chunks else pa.array([], pa.binary())
-        end = model.log_probabilities([TEXT_END])[0]
-        for batch in batches:
-            start = 0
-            for run in runs(batch["text"], BYTES):
-                bounds, codes, words = word_codes(run)
-                sizes, names = np.diff(bounds), words.to_pylist()
-                found = pc.fill_null(pc.index_in(words, value_set=common_words), len(common_words)).to_numpy()
-                seen = common_counts[found]
-                cost = np.concatenate([model.log_probabilities(names[i : i + WORDS]) for i in range(0, len(names), WORDS)] or [np.zeros(0)])
-                sums = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
-                rare = np.flatnonzero(seen[codes] == 0)
-                owner = np.repeat(np.arange(len(run)), sizes)[rare]
-                pairs, times = np.unique(owner * max(1, len(words)) + codes[rare], return_counts=True)
-                offsets = np.searchsorted(pairs, np.arange(len(run) + 1) * max(1, len(words))).astype(np.int32)
-                entries = pa.StructArray.from_arrays([words.take(pa.array(pairs % max(1, len(words)))), pa.array(times)], ["word", "times"])
-                base = np.where(seen > 0, np.log10(seen + 0.1) - divisor, 0)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.arange(row, row + len(run))), batch["key"].slice(start, len(run)), batch["training"].slice(start, len(run)),
-                        pa.array(sizes + 1), pa.array(sums((seen > 0)[codes])), pa.array(sums(base[codes])), pa.array(sums(cost[codes]) + end),
-                        pa.array(sums(pc.binary_length(words).to_numpy()[codes] + 1) + 1), pa.ListArray.from_arrays(pa.array(offsets), entries),
-                    ],
-                    ["row", "key", "training", "n_tokens", "known", "base", "score", "bytes", "rare"],
-                )
-                start, row = start + len(run), row + len(run)
-
-    schema = f"row long, key {kind}, training boolean, n_tokens long, known long, base double, score double, bytes long, rare array<struct<word: binary, times: long>>"
-    scored = stored(rows.mapInArrow(score, schema), "scored-texts")
-    rare = scored.select("row", F.inline("rare")).join(counts, "word", "left")
-    rare = rare.groupBy("row").agg(
-        F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 0.1) - float(divisor))).alias("rare_base"),
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-    )
-    zero = lambda c: F.coalesce(F.col(c), F.lit(0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        F.col("key").alias(key), "training", "n_tokens",
-        (F.col("known") + zero("rare_known") + int(texts > 0)).cast("long").alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base") + zero("rare_base") + float(np.log10(texts + 0.1) - divisor)).alias("base_score"),
-        "score",
-        (-F.col("score") / (F.log10(F.lit(2.0)) * F.col("bytes"))).alias("bits_per_byte"),
-    )
+
+def column(rows: pa.Table, name: str) -> pa.Array:
+    """A column of a table as one array."""
+    chunks = rows[name].chunks
+    return pa.concat_arrays(chunks) if chunks else pa.array([], rows[name].type)

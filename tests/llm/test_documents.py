@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.llm import language, mixing, packing, scoring, similarity
+from shelfwise.llm import language, mixing, mixmodel, packing, scoring, similarity
 
 SCHEMA = "doc_id long, text string, lang string, source string, mix string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ren", "tu") for b in ("", "da", "s", "vor", "ne")]
@@ -146,3 +146,20 @@ def test_scores_follow_the_counts(docs):
 @pytest.mark.parametrize("job", [similarity.link_similar, lambda d: scoring.score_texts(d, F.lit(True)), mixing.mix, lambda d: packing.pack_documents(d, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))])
 def test_an_empty_table_gives_an_empty_result(docs, job):
     assert job(docs.limit(0)).count() == 0
+
+
+def test_scores_use_the_words_before(spark):
+    """Made-up texts that each follow one fixed order of words, from a random place on."""
+    rng = random.Random(5)
+    cycle = [f"w{i}" for i in range(50)]
+    texts = [(cycle * 3)[at : at + 60] for at in (rng.randrange(50) for _ in range(60))]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)] + [(100 + i, " ".join(rng.sample(t, len(t)))) for i, t in enumerate(texts[:10])]
+    found = {r["doc_id"]: r["score"] for r in scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id").between(10, 99)).collect()}
+    assert all(found[i] > found[100 + i] / 3 for i in range(10))
+
+
+def test_weights_adapt_within_a_text():
+    """The prediction that was right so far gains weight, so a text twice as long costs less than twice as much."""
+    found = np.tile([0.5, 0.01], (300, 1))
+    once, twice = mixmodel.read_texts(found, np.full((300, 2), 0.5), np.array([100, 200]))
+    assert 2 * once < twice < 0 and once > 100 * np.log10(0.255)
