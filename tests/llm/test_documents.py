@@ -163,3 +163,10 @@ def test_weights_adapt_within_a_text():
     found = np.tile([0.5, 0.01], (300, 1))
     once, twice = mixmodel.read_texts(found, np.full((300, 2), 0.5), np.array([100, 200]))
     assert 2 * once < twice < 0 and once > 100 * np.log10(0.255)
+
+
+def test_more_training_text_improves_held_out_scores(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    held_out = F.col("doc_id") % 10 == 0
+    score = lambda training: scoring.score_texts(docs, ~held_out & training).where("doc_id % 10 = 0").agg(F.sum("score")).first()[0]
+    assert score(F.col("doc_id") % 10 == 1) < score(F.col("doc_id") % 10 < 4) < score(F.lit(True))
