@@ -18,6 +18,7 @@ from shelfwise.operators.asof import point_in_time_join
 from shelfwise.operators.dedup import latest_per_key
 from shelfwise.operators.history import current_versions as current_versions_of
 from shelfwise.plans import quality
+from shelfwise.plans.forecast import demand_forecast as forecast_demand, forecast_error
 from shelfwise.plans.history import PRODUCT, STORE, SUPPLIER, WAREHOUSE, HistoryStore, MasterEntity, snapshot_versions
 from shelfwise.plans.publish import apply_all
 from shelfwise.plans.model import SupplyChain
@@ -257,6 +258,47 @@ def slow_mover_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _model(spark, tables_dir).slow_mover_ratio
 
 
+# planning
+def demand_forecast_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model(spark, tables_dir).demand_forecast_dataset
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model(spark, tables_dir).demand_forecast
+
+
+def demand_forecast_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the forecasts of the last four weeks are off, beside a plain four-week mean."""
+    model = _model(spark, tables_dir)
+    series = model.demand_forecast_dataset.checkpoint()
+    return forecast_error(forecast_demand(series), series)
+
+
+def replenishment_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model(spark, tables_dir).replenishment_plan
+
+
+def stock_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model(spark, tables_dir).stock_transfers
+
+
+# flows
+def warehouse_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model(spark, tables_dir).warehouse_backlog
+
+
+def store_stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model(spark, tables_dir).store_stock_ledger
+
+
+def stockout_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model(spark, tables_dir).stockout_drivers
+
+
+def sales_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _model(spark, tables_dir).sales_restatements
+
+
 # quality
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.staged_not_null(_model(spark, tables_dir))

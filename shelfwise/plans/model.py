@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.sizing import broadcast_limit, byte_totals
-from shelfwise.plans import dedup, dimensions, enrich, facts, reports
+from shelfwise.plans import dedup, dimensions, enrich, facts, flows, forecast, planning, reports
 from shelfwise.plans.history import PRODUCT, STORE, SUPPLIER, WAREHOUSE, MasterEntity, build_history
 from shelfwise.plans.staging import STAGERS
 from shelfwise.session import DEFAULT_RUN_TIME
@@ -288,6 +288,48 @@ class SupplyChain:
             self.with_lookups("sales_enriched", STORE),
         )
 
+    # planning
+    @cached_property
+    def demand_forecast_dataset(self) -> DataFrame:
+        return planning.demand_forecast_dataset(
+            self.with_lookups("sales_enriched", STORE), self.with_lookups("inventory_stock_status")
+        )
+
+    @cached_property
+    def demand_forecast(self) -> DataFrame:
+        return forecast.demand_forecast(self.demand_forecast_dataset)
+
+    @cached_property
+    def replenishment_plan(self) -> DataFrame:
+        return planning.replenishment_plan(
+            self.dedup_inventory, self.dedup_shipments, self.dim_products, self.supplier_scorecard
+        )
+
+    @cached_property
+    def stock_transfers(self) -> DataFrame:
+        return planning.stock_transfers(self.dedup_inventory)
+
+    # flows
+    @cached_property
+    def warehouse_backlog(self) -> DataFrame:
+        return flows.warehouse_backlog(self.dedup_shipments)
+
+    @cached_property
+    def store_stock_ledger(self) -> DataFrame:
+        return flows.store_stock_ledger(self.dedup_shipments, self.dedup_sales)
+
+    @cached_property
+    def stockout_drivers(self) -> DataFrame:
+        return flows.stockout_drivers(
+            self.with_lookups("inventory_stock_status"), self.dedup_sales, self.dedup_shipments, self.store_warehouse_map,
+            self.products_history, self.with_lookups("supplier_deliveries", PRODUCT),
+            broadcast=self.broadcast_decisions(PRODUCT)["product_id"],
+        )
+
+    @cached_property
+    def sales_restatements(self) -> DataFrame:
+        return flows.sales_restatements(self.staged("store_sales"))
+
     # Frames the marts read more than once: enriched sales feed demand and
     # warehouse efficiency, stock status feeds stockouts and efficiency.
     MART_LEVELS = (("sales_enriched", "inventory_stock_status"),)

@@ -23,6 +23,8 @@ PLANNED = [
     jobs.fct_regional_sales_demand, jobs.fct_warehouse_efficiency, jobs.fct_warehouse_efficiency_fan_out,
     jobs.top_stockout_products, jobs.supplier_scorecard, jobs.carrier_reliability,
     jobs.supplier_delay_percentiles_approx, jobs.slow_mover_ratio, jobs.supplier_lead_time_trend,
+    jobs.demand_forecast_dataset, jobs.replenishment_plan, jobs.stock_transfers, jobs.warehouse_backlog,
+    jobs.store_stock_ledger, jobs.stockout_drivers, jobs.sales_restatements,
     jobs.check_not_null, jobs.check_unique, jobs.check_relationships,
 ]
 
