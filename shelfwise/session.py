@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +52,18 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of ``name``."""
     return f"{shared_dir(spark)}/shelfwise/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder under the shared folder that is removed, with what was written to it, at the end of the block.
+
+    For intermediates of a job that returns or stores its result before the
+    block ends; nothing read later may depend on the folder.
+    """
+    folder = fresh_dir(spark, name)
+    try:
+        yield folder
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
