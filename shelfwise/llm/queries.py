@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import archive, chat, language, mixing, neighbours, packing, pagetext, scoring, similarity, topk
+from shelfwise.llm import archive, chat, language, mixing, neighbours, packing, pagetext, periods, scoring, similarity, topk, whitening
 from shelfwise.llm.storage import table
 from shelfwise.session import fresh_dir
 
@@ -84,3 +84,28 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products for every fiftieth embedding."""
     return topk.top_inner_products(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, one row each."""
+    vectors = whitening.whiten(table(spark, folder, "embeddings").select("vec_id", "embedding"), out="white", offset=1_000_000)
+    each = vectors.where("white is not null").select("vec_id", "white", F.posexplode("white.components").alias("place", "part"))
+    return each.select(
+        "vec_id", (F.col("place") + 1).cast("int").alias("component"), "white.n", "white.deviation",
+        F.col("part.value").alias("whitened"), "part.explained", "white.identity_error",
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Describe the periodic runs of documents: their number, the one with most periods, and digests of all and of the text left."""
+    found = periods.collapse_runs(docs.select("doc_id", "text"), out="periodic").select("doc_id", "periodic.runs", "periodic.collapsed")
+    # Two different quotients of numbers this small never round to the same double.
+    by_exponent = lambda r: F.struct((r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("first"), (-r["period"]).alias("short"), r["length"].alias("length"))
+    most = F.array_max(F.transform("runs", by_exponent))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("most.first")).alias("start"), "most.length", (-F.col("most.short")).alias("period"),
+        F.expr("1000 * most.length div -most.short").alias("exponent_milli"),
+        digest(F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise("")).alias("runs_sha256"), digest(F.col("collapsed")).alias("collapsed_sha256"),
+    )
