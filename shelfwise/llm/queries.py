@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import archive, chat, language, mixing, neighbours, packing, pagetext, periods, scoring, similarity, topk, whitening
+from shelfwise.llm import archive, chat, language, mixing, neighbours, packing, pagetext, periods, personal, scoring, similarity, topk, whitening
 from shelfwise.llm.storage import table
 from shelfwise.session import fresh_dir
 
@@ -109,3 +109,13 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.expr("1000 * most.length div -most.short").alias("exponent_milli"),
         digest(F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise("")).alias("runs_sha256"), digest(F.col("collapsed")).alias("collapsed_sha256"),
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: how much of each kind is written out, and where all of it stands."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = personal.find_personal_data(docs, personal.learn_field(docs), out="spans")
+    written = F.filter("spans", lambda s: s["written_out"])
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(written, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal.KINDS), F.sha2(joined(written).cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))
