@@ -23,7 +23,7 @@ from shelfwise.plans.history import PRODUCT, STORE, SUPPLIER, WAREHOUSE, History
 from shelfwise.plans.publish import apply_all
 from shelfwise.plans.model import SupplyChain
 from shelfwise.plans.publish import build_star_schema, publish_marts as publish, quality_gated_publish as gated
-from shelfwise.session import DEFAULT_RUN_TIME, fresh_dir
+from shelfwise.session import DEFAULT_RUN_TIME, fresh_dir, temporary_dir
 from shelfwise.sources.raw import read_raw
 
 
@@ -316,28 +316,31 @@ def source_freshness(spark: SparkSession, tables_dir: str, now: dt.datetime = DE
     return quality.raw_freshness(_model(spark, tables_dir), now)
 
 
-def quality_report(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
-    """All 65 declared checks; shared intermediates are stored once under ``work_root`` first."""
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All 65 declared checks; frames that several of them read are stored until the report is done."""
     model = _model(spark, tables_dir)
-    model.materialize(work_root or fresh_dir(spark, "quality"))
-    return quality.quality_report(model)
+    with temporary_dir(spark, "quality") as work:
+        model.materialize(work)
+        return quality.quality_report(model)
 
 
 # publishing
 def publish_marts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Write the nine marts under ``root`` (fresh under the shared folder when not given)."""
+    """Write the nine marts under ``root`` (fresh under the shared folder when not given); only they remain."""
     root = root or fresh_dir(spark, "marts")
     model = _model(spark, tables_dir)
-    model.materialize(fresh_dir(spark, "work"), levels=SupplyChain.MART_LEVELS)
-    return publish(model.marts(), root)
+    with temporary_dir(spark, "work") as work:
+        model.materialize(work, levels=SupplyChain.MART_LEVELS)
+        return publish(model.marts(), root)
 
 
 def quality_gated_publish(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run every declared check and publish the marts only when no error-level check fails."""
     root = root or fresh_dir(spark, "marts")
     model = _model(spark, tables_dir)
-    model.materialize(fresh_dir(spark, "work"))
-    return gated(model, root)
+    with temporary_dir(spark, "work") as work:
+        model.materialize(work, levels=SupplyChain.GATED_LEVELS)
+        return gated(model, root)
 
 
 def star_schema_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

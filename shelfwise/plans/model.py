@@ -52,10 +52,12 @@ class SupplyChain:
         self._given = set(self._histories)
         self._raw = dict(raw or {})
         self._broadcast: dict[str, bool] = {}
+        self._stored: set[str] = set()
 
     def use(self, name: str, df: DataFrame) -> None:
         """Replace a derived frame, for example with a stored copy, for every model built after."""
         self.__dict__[name] = df
+        self._stored.add(name)
 
     # raw and staged
     def raw(self, entity: str) -> DataFrame:
@@ -242,11 +244,19 @@ class SupplyChain:
     def fct_regional_sales_demand(self) -> DataFrame:
         return facts.fct_regional_sales_demand(self.demand_trends)
 
+    def _store_sales(self) -> DataFrame:
+        """Rows that add up to each store's units and net sales: daily demand if it is stored, else the sales."""
+        if "daily_demand" not in self._stored:
+            return self.with_lookups("sales_enriched")
+        return self.daily_demand.select(
+            "store_id", F.col("daily_units_sold").alias("quantity_sold"), F.col("daily_net_sales").alias("net_sale_amount")
+        )
+
     @cached_property
     def fct_warehouse_efficiency(self) -> DataFrame:
         return facts.fct_warehouse_efficiency(
             self.dim_warehouses, self.with_lookups("inventory_stock_status", PRODUCT), self.store_warehouse_map,
-            self.with_lookups("sales_enriched"),
+            self._store_sales(),
         )
 
     @cached_property
@@ -330,15 +340,13 @@ class SupplyChain:
     def sales_restatements(self) -> DataFrame:
         return flows.sales_restatements(self.staged("store_sales"))
 
-    # Frames the marts read more than once: enriched sales feed demand and
-    # warehouse efficiency, stock status feeds stockouts and efficiency.
-    MART_LEVELS = (("sales_enriched", "inventory_stock_status"),)
-    # Frames the declared checks read, in dependency order.
-    CHECK_LEVELS = (
-        ("dedup_sales", "dedup_inventory", "dedup_shipments"),
-        ("sales_enriched", "inventory_stock_status", "shipments_enriched"),
-        ("demand_trends",),
-        # Facts are checked by several rules and then published from the same files.
+    # Frames the marts read more than once: daily demand holds all that trends
+    # and warehouse efficiency need of the sales, and is much smaller.
+    MART_LEVELS = (("daily_demand", "inventory_stock_status"),)
+    # Frames that several declared checks are derived from, in dependency order.
+    CHECK_LEVELS = (("dedup_sales", "dedup_inventory", "dedup_shipments"), ("daily_demand",))
+    # Facts that are first checked and then published, from the same files.
+    GATED_LEVELS = CHECK_LEVELS + (
         ("fct_product_stockouts", "fct_supplier_performance", "fct_regional_sales_demand", "fct_warehouse_efficiency"),
     )
 

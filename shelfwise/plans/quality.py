@@ -2,7 +2,7 @@
 
 65 rules: 31 not-null, 12 unique and 22 relationships, over staged,
 deduplicated, enriched, dimension and fact results. Staging relationships are
-warnings; every other rule is an error. Checks on one table share one scan.
+warnings; every other rule is an error. All rules on one table share one scan.
 """
 
 from __future__ import annotations
@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from shelfwise.operators.quality import (
     FreshnessLimit,
     duplicate_failures,
+    key_counts,
     not_null_failures,
-    orphan_failures,
+    rule_failures,
     source_freshness,
 )
+from shelfwise.plans.history import PRODUCT
 from shelfwise.plans.model import SupplyChain
+from shelfwise.session import temporary_dir
 
 NOT_NULL = {
     "stg_store_locations": ["store_id"],
@@ -114,10 +117,14 @@ _MODELS = {
     "int_dedup_store_sales": "dedup_sales",
     "int_dedup_shipments": "dedup_shipments",
     "int_dedup_inventory": "dedup_inventory",
-    "int_inventory_stock_status": "inventory_stock_status",
-    "int_store_sales_enriched": "sales_enriched",
     "int_product_demand_trends": "demand_trends",
-    "int_supplier_delivery_performance": "supplier_deliveries",
+}
+
+# Enriched results with the lookups that their rules need: the other looked-up columns are not checked.
+_ENRICHED = {
+    "int_inventory_stock_status": ("inventory_stock_status",),
+    "int_store_sales_enriched": ("sales_enriched",),
+    "int_supplier_delivery_performance": ("supplier_deliveries", PRODUCT),
 }
 
 
@@ -125,6 +132,8 @@ def table(model: SupplyChain, name: str) -> DataFrame:
     """The result a rule names: ``stg_*`` staged, ``int_*`` intermediate, ``dim_*``/``fct_*`` marts."""
     if name in _STAGED:
         return model.staged(_STAGED[name])
+    if name in _ENRICHED:
+        return model.with_lookups(*_ENRICHED[name])
     return getattr(model, _MODELS.get(name, name))
 
 
@@ -139,14 +148,42 @@ def declared_unique(model: SupplyChain) -> DataFrame:
     return reduce(DataFrame.unionByName, [duplicate_failures(table(model, t), t, c) for t, c in UNIQUE])
 
 
+def checked_columns(not_null: dict, unique: list, relationships: list) -> dict[str, dict[str, bool]]:
+    """The columns that rules read in each table, and whether a rule depends on their values."""
+    columns: dict[str, dict[str, bool]] = {}
+    for t, names in not_null.items():
+        columns.setdefault(t, {}).update({c: False for c in names})
+    for t, c in unique + [(t, c) for t, c, _ in relationships] + [(p, c) for _, c, p in relationships]:
+        columns.setdefault(t, {})[c] = True
+    return columns
+
+
+def checked_keys(model: SupplyChain, not_null: dict, unique: list, relationships: list) -> DataFrame:
+    """Counts of every key that the given rules depend on, from one scan per table."""
+    tables = checked_columns(not_null, unique, relationships)
+    return reduce(DataFrame.unionByName, [key_counts(table(model, t), t, columns) for t, columns in tables.items()])
+
+
+def _failures(model: SupplyChain, not_null: dict, unique: list, relationships: list) -> dict[tuple, int]:
+    """Failures by ``(check, table, column, parent)``; rules without any are missing.
+
+    The counted keys are stored until all rules are answered from them; only
+    a number per rule reaches the driver.
+    """
+    counts = checked_keys(model, not_null, unique, relationships)
+    parents = model.spark.createDataFrame(relationships, "model string, column_name string, parent string")
+    with temporary_dir(model.spark, "checks") as folder:
+        counts.write.parquet(folder)
+        found = rule_failures(model.spark.read.schema(counts.schema).parquet(folder), parents).collect()
+    return {tuple(r)[:4]: r["failures"] for r in found}
+
+
 def staged_relationships(model: SupplyChain) -> DataFrame:
     """Failures of the 7 staging relationships: ``model, column_name, parent, failures``."""
-    parts = [
-        orphan_failures(table(model, t), t, c, table(model, p), c, p)
-        for t, c, p in RELATIONSHIPS
-        if t.startswith("stg_")
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    rules = [r for r in RELATIONSHIPS if r[0].startswith("stg_")]
+    found = _failures(model, {}, [], rules)
+    rows = [(*r, found.get(("relationships", *r), 0)) for r in rules]
+    return model.spark.createDataFrame(rows, "model string, column_name string, parent string, failures long")
 
 
 def raw_freshness(model: SupplyChain, now: dt.datetime) -> DataFrame:
@@ -156,27 +193,15 @@ def raw_freshness(model: SupplyChain, now: dt.datetime) -> DataFrame:
 
 
 def quality_report(model: SupplyChain) -> DataFrame:
-    """Every declared rule: ``table_name, column_name, check, severity, failures, status``.
-
-    The 65 counts form one plan; Spark reuses identical shuffles between its
-    branches, so a table checked by several rules is not recomputed per rule.
-    """
-    parts = []
-    for t, cols in NOT_NULL.items():
-        parts.append(not_null_failures(table(model, t), t, cols).withColumn("check", F.lit("not_null")))
-    for t, c in UNIQUE:
-        parts.append(duplicate_failures(table(model, t), t, c).withColumn("check", F.lit("unique")))
-    for t, c, p in RELATIONSHIPS:
-        parts.append(
-            orphan_failures(table(model, t), t, c, table(model, p), c, p).drop("parent").withColumn("check", F.lit("relationships"))
-        )
-    report = reduce(DataFrame.unionByName, parts)
-    severity = F.when((F.col("check") == "relationships") & F.col("model").startswith("stg_"), "warn").otherwise("error")
-    return report.select(
-        F.col("model").alias("table_name"),
-        "column_name",
-        "check",
-        severity.alias("severity"),
-        "failures",
-        F.when(F.col("failures") == 0, "pass").otherwise(severity).alias("status"),
+    """Every declared rule: ``table_name, column_name, check, severity, failures, status``."""
+    found = _failures(model, NOT_NULL, UNIQUE, RELATIONSHIPS)
+    rules = [(t, c, "not_null", None) for t, columns in NOT_NULL.items() for c in columns]
+    rules += [(t, c, "unique", None) for t, c in UNIQUE] + [(t, c, "relationships", p) for t, c, p in RELATIONSHIPS]
+    rows = []
+    for t, column, check, parent in rules:
+        severity = "warn" if check == "relationships" and t.startswith("stg_") else "error"
+        failures = found.get((check, t, column, parent), 0)
+        rows.append((t, column, check, severity, failures, severity if failures else "pass"))
+    return model.spark.createDataFrame(
+        rows, "table_name string, column_name string, check string, severity string, failures long, status string"
     )

@@ -13,6 +13,8 @@ import re
 import pytest
 
 from shelfwise import jobs
+from shelfwise.plans import quality
+from shelfwise.plans.model import SupplyChain
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -83,3 +85,11 @@ def test_large_history_lookups_shuffle_and_can_be_salted(spark, small):
 def test_only_needed_lookups_are_joined(spark, small, job, lookups):
     plan = getattr(jobs, job)(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall("Join (?:Inner|LeftOuter)", plan)) == lookups
+
+
+def test_checks_scan_each_table_once(spark, small):
+    rules = [r for r in quality.RELATIONSHIPS if r[0].startswith("stg_")]
+    staged = {t: c for t, c in quality.NOT_NULL.items() if t.startswith("stg_")}
+    plan = plan_text(quality.checked_keys(SupplyChain(spark, small), staged, [], rules))
+    scans = re.findall(r"Location: .*/(raw_\w+)\.parquet", plan)
+    assert sorted(scans) == sorted(set(scans)) and len(scans) == 7
