@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -150,6 +151,24 @@ def test_point_in_time_join_bounds(spark):
         assert sorted(((r["f"], r["v"]) for r in joined.collect()), key=repr) == expected
 
 
+def test_walking_in_time_order_equals_the_join(spark):
+    rng = random.Random(3)
+    at = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
+    history = []
+    for key in ("A", "B", "C", None):
+        starts = sorted(rng.sample(range(0, 60), 20))
+        ends = [start if rng.random() < 0.1 else end - (rng.random() < 0.3) for start, end in zip(starts, starts[1:])] + [None]
+        history += [(key, at(a), None if b is None else at(b), None if rng.random() < 0.2 else a) for a, b in zip(starts, ends)]
+    versions = spark.createDataFrame(history, "id string, valid_from timestamp_ntz, valid_to timestamp_ntz, v int")
+    given = [(rng.choice(("A", "A", "B", "D", None)), rng.choice((None, *map(at, range(-3, 66))))) for _ in range(800)]
+    facts_df = spark.createDataFrame(given, "id string, t timestamp_ntz")
+    rows = lambda **how: sorted(
+        (tuple(r) for r in point_in_time_join(facts_df, versions, "id", "t", {"v": "v"}, valid_from_as="since", **how).select("id", "t", "v", "since").collect()),
+        key=repr,
+    )
+    assert rows(broadcast=False, salt_buckets=3) == rows(broadcast=False, salt_buckets=1) == rows(broadcast=True)
+
+
 def test_net_amount(spark):
     df = spark.createDataFrame(
         [(Decimal("100.00"), Decimal("0.10")), (Decimal("100.00"), None), (Decimal("100.00"), Decimal("0.13"))],
