@@ -20,6 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.session import temporary_dir
+
 #: Magic number of the skippable frame that holds the dictionary, and of one that is left empty between records.
 DICTIONARY_MAGIC = 0x184D2A5D
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
@@ -35,19 +37,24 @@ ARCHIVE_BYTES = 32_000_000
 LEAST_REVISIT = 1000
 
 
-def record(page: int, url: str | None, payload: bytes, size: int, digest: str, refers_to: int | None) -> bytes:
+#: Bytes of an archive that are decompressed at a time.
+SLICE = 16_384
+
+
+def record(page: int | None, url: str | None, payload: bytes, size: int, digest: str, refers_to: int | None) -> bytes:
     """One WARC/1.1 record; a revisit has no payload but names the page that has it."""
     sha1 = base64.b32encode(bytes.fromhex(digest)).decode()
     headers = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, str(page))}>",
+        f"WARC-Record-ID: <urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{url} {digest}' if page is None else str(page))}>",
         "WARC-Date: 1970-01-01T00:00:00Z",
         f"WARC-Target-URI: {' '.join((url or 'about:blank').split())}",
         f"WARC-Payload-Digest: sha1:{sha1}",
-        f"X-Page-ID: {page}",
         f"X-Payload-Length: {size}",
     ]
+    if page is not None:
+        headers.append(f"X-Page-ID: {page}")
     if refers_to is not None:
         headers += [
             "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
@@ -97,10 +104,12 @@ def read_archive(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         if magic & 0xFFFFFFF0 == 0x184D2A50:
             at += 8 + struct.unpack_from("<I", data, at + 4)[0]
             continue
-        frame = decompressor.decompressobj()
-        content = frame.decompress(view[at:])
-        at = len(data) - len(frame.unused_data)
-        head, _, rest = content.partition(b"\r\n\r\n")
+        frame, content = decompressor.decompressobj(), []
+        while not frame.eof and at < len(data):
+            content.append(frame.decompress(view[at : at + SLICE]))
+            at = min(at + SLICE, len(data))
+        at -= len(frame.unused_data)
+        head, _, rest = b"".join(content).partition(b"\r\n\r\n")
         headers = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:])
         block = rest[: int(headers["Content-Length"])]
         yield headers, block.partition(b"\r\n\r\n")[2]
@@ -112,23 +121,26 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     The payload is the page's text in UTF-8 (null: empty). Of equal payloads of at
     least LEAST_REVISIT bytes only the one with the largest integer key is stored as
     a response; the others become revisit records that refer to it. Rows that
-    repeat that key are all responses.
+    repeat that key are all responses, and so are rows without a key.
     """
     rows = pages.select(F.col(key).cast("long").alias("page"), F.col(url).cast("string").alias("url"), F.coalesce(F.col(html), F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("size", F.octet_length("payload").cast("long")).withColumn("digest", F.sha1("payload"))
     last = rows.where(F.col("size") >= LEAST_REVISIT).groupBy("digest").agg(F.max("page").alias("last"), F.count("*").alias("n")).where("n > 1").select("digest", "last")
-    rows = rows.join(last, "digest", "left")
-    rows = rows.withColumn("refers_to", F.when(F.col("page") < F.col("last"), F.col("last")))
-    rows = rows.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b"")))
     total = pages.agg(F.sum(F.coalesce(F.octet_length(F.col(html)), F.lit(0)))).first()[0] or 0
-    rows = rows.select("page", "url", "payload", "size", "digest", "refers_to").repartition(max(1, -(-total // ARCHIVE_BYTES)), F.xxhash64("page", "url"))
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record(*(column[i].as_py() for column in batch.columns)) for batch in batches for i in range(len(batch)))
         for frame in archive(records):
             yield pa.RecordBatch.from_pydict({"frame": pa.array([frame], pa.binary())})
 
-    rows.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string").alias("value")).write.option("lineSep", SEPARATOR).text(path)
+    with temporary_dir(pages.sparkSession, "corpus/repeated-payloads") as folder:
+        # Stored, the list of repeated payloads has a known size: Spark sends a short one to the pages, not the pages to it.
+        last.write.parquet(folder)
+        rows = rows.join(pages.sparkSession.read.schema(last.schema).parquet(folder), "digest", "left")
+        rows = rows.withColumn("refers_to", F.when(F.col("page") < F.col("last"), F.col("last")))
+        rows = rows.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b"")))
+        rows = rows.select("page", "url", "payload", "size", "digest", "refers_to").repartition(max(1, -(-total // ARCHIVE_BYTES)), F.xxhash64("page", "url"))
+        rows.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string").alias("value")).write.option("lineSep", SEPARATOR).text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -146,8 +158,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     digest = base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
                     refers_to = headers.get("X-Refers-To-Page")
                     if refers_to is None and hashlib.sha1(payload).hexdigest() != digest:
-                        raise ValueError(f"page {headers['X-Page-ID']}: the payload does not match its digest")
-                    rows.append((int(headers["X-Page-ID"]), headers["WARC-Target-URI"], headers["WARC-Type"], refers_to and int(refers_to), int(headers["X-Payload-Length"]), digest, payload))
+                        raise ValueError(f"page {headers.get('X-Page-ID')}: the payload does not match its digest")
+                    page = headers.get("X-Page-ID")
+                    rows.append((page and int(page), headers["WARC-Target-URI"], headers["WARC-Type"], refers_to and int(refers_to), int(headers["X-Payload-Length"]), digest, payload))
                     size += len(payload)
                     if size > 8_000_000:
                         yield _batch(rows)

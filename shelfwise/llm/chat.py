@@ -1,9 +1,9 @@
 """Chat transcripts as training text that can be read back without loss.
 
-A turn is written as ``<s>[INST]role[/INST]text</s>``. The writer checks itself: it
-parses what it wrote, compares the turns with the source, and where a text
-holds control strings of its own, escapes them with a backslash after their first
-character until the turns come back unchanged. All of it runs inside Spark SQL.
+A turn is written as ``<s>[INST]role[/INST]text</s>``. Control strings inside a text are
+escaped with a backslash after their first character, so that no reader takes them for
+turns. The writer checks itself: it parses what it wrote with the grammar of the template
+and compares the turns with the source. All of it runs inside Spark SQL.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, F.lit(ESCAPED), F.lit("$1$2$3"))
 
 
-def render(turns: Column, prepare=lambda text: text) -> Column:
-    """The turns (structs of role and text) in the template, each field passed through ``prepare``."""
-    return F.array_join(F.transform(turns, lambda t: F.concat(F.lit("<s>[INST]"), prepare(t["role"]), F.lit("[/INST]"), prepare(t["text"]), F.lit("</s>"))), "")
+def render(turns: Column) -> Column:
+    """The turns (structs of role and text) in the template."""
+    return F.array_join(F.transform(turns, lambda t: F.concat(F.lit("<s>[INST]"), escape(t["role"]), F.lit("[/INST]"), escape(t["text"]), F.lit("</s>"))), "")
 
 
 def parse(formatted: Column) -> Column:
@@ -50,10 +50,9 @@ def format_chats(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     chats = turns.groupBy(F.col(conversation).alias("id")).agg(F.array_sort(F.collect_list(row)).alias("turns"))
     chats = chats.withColumn("turns", F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))))
     source = F.col("turns")
-    plain = chats.withColumn("formatted", render(source))
-    checked = plain.withColumn("formatted", F.when(parse(F.col("formatted")) == source, F.col("formatted")).otherwise(render(source, escape)))
+    written = chats.withColumn("formatted", render(source))
     lost = F.raise_error(F.concat(F.lit("conversation does not survive formatting: "), F.col("id").cast("string"))).cast("string")
-    return checked.select(F.col("id").alias(conversation), F.when(parse(F.col("formatted")) == source, F.col("formatted")).otherwise(lost).alias("formatted"))
+    return written.select(F.col("id").alias(conversation), F.when(parse(F.col("formatted")) == source, F.col("formatted")).otherwise(lost).alias("formatted"))
 
 
 def read_chats(formatted: DataFrame, text: str = "formatted") -> DataFrame:
