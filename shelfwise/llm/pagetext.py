@@ -21,16 +21,21 @@ from shelfwise.llm.storage import stored
 from shelfwise.llm.words import decoded
 
 #: Elements that never hold main text.
-ASIDE_TAGS = {
-    "aside", "button", "canvas", "datalist", "dialog", "footer", "form", "head", "iframe", "input", "menu", "nav",
-    "noscript", "object", "script", "select", "style", "svg", "template", "textarea",
+HIDDEN_TAGS = {
+    "button", "canvas", "datalist", "head", "iframe", "input", "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "title",
 }
+#: Elements that stand beside the main text, unless it is in them.
+ASIDE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
+#: What a head may hold; anything else begins the body, whose tags and those that end the head can be left out.
+HEAD_CONTENT = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: Words of a class, id or role that name what is not main text.
 ASIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
     "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice",
     "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+#: Words that make a name tell something about the page ("no-comments") or come from a title ("search-for-life").
+SENTENCE_WORDS = {"a", "and", "for", "has", "in", "no", "not", "of", "on", "the", "to", "with", "without"}
 #: Elements that stand on lines of their own.
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption",
@@ -49,10 +54,18 @@ BRANCHES = BLOCKS - {"h1", "h2", "h3", "h4", "h5", "h6"}
 PRIME = (1 << 61) - 1
 #: A branch is boilerplate if it matters less than this on at least so many different pages of its host.
 LEAST_IMPORTANCE, LEAST_PAGES = 0.2, 10
+#: An element that stands aside is read if it has so many times the text of the rest of a page without an article.
+NEARLY_ALL = 20
 #: Part of a node's importance that comes from its content; the rest comes from its layout.
 CONTENT = 0.9
 
 
+def names_aside(names: str) -> bool:
+    """Whether a class, id or role names an element that stands beside the main text."""
+    words = (set(re.findall("[a-z]+", name)) for name in names.lower().split())
+    return any(w & ASIDE_WORDS and not w & SENTENCE_WORDS for w in words)
+
+
 def _hash(*values: object) -> int:
     """A 61-bit hash that is the same in every process."""
     result = 7
@@ -65,25 +78,46 @@ class Page(HTMLParser):
     """Reads a page into text blocks and, for the style tree, into its nodes.
 
     ``nodes`` has for each element path the hashes of its content and of its layout. Branches are left out
-    of ``blocks`` if ``cut`` holds their path and content, joined by exclusive or.
+    of ``blocks`` if ``cut`` holds their path and content, joined by exclusive or. An element that stands aside by
+    its tag or name is read after all, and the page anew, if it holds the page's first article or nearly all of its text.
     """
 
     def __init__(self, html: str, cut: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.cut, self.blocks, self.nodes = cut, [], {}
+        self.cut, self._spared = cut, set()
+        self._read(html)
+        while more := self._holding_the_text() - self._spared:
+            self._spared |= more
+            self.reset()
+            self._read(html)
+
+    def _read(self, html: str) -> None:
+        self.blocks, self.nodes = [], {}
+        self._elements = 0
+        self._asides: dict[int, int] = {}  # characters of text in each form, and each element that only its name sets aside
+        self._around_article: set[int] | None = None
+        self._shown = 0
         self._line: list[str] = []
         self._within: list[int] = []
         self._around: list[list[int]] = []  # for each block the paths of the elements around it
         self._open: list[list] = [["", 1, False, 0, 0, 0]]  # tag, path, skipped, text before, pieces before, layout
+        self._beside: list[int] = [0]  # for each open element its number if it stands aside, -1 if it is hidden
         self._text = self._pieces = 0
         self.feed(html)
         self.close()
         while len(self._open) > 1:
             self._leave()
         self._end_block()
-        if boilerplate := {path for path, (content, _) in self.nodes.items() if path ^ content in cut}:
+        if boilerplate := {path for path, (content, _) in self.nodes.items() if path ^ content in self.cut}:
             self.blocks = [b for b, around in zip(self.blocks, self._around) if boilerplate.isdisjoint(around)]
 
+    def _holding_the_text(self) -> set[int]:
+        """Elements that stand aside but hold the first article, or the most text of a page with hardly any other."""
+        if self._around_article is not None:
+            return self._around_article
+        longest = max(self._asides, key=self._asides.get, default=0)
+        return {longest} if longest and self._asides[longest] > NEARLY_ALL * self._shown else set()
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._line).split()):
             self.blocks.append(text)
@@ -92,6 +126,7 @@ class Page(HTMLParser):
 
     def _leave(self) -> None:
         tag, path, skipped, text, pieces, layout = self._open.pop()
+        self._beside.pop()
         if tag in BLOCKS:
             self._end_block()
         if not skipped and tag in BRANCHES:
@@ -110,6 +145,9 @@ class Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._elements += 1
+        if tag not in HEAD_CONTENT and any(x[0] == "head" for x in self._open[:3]):
+            self._close({"head"}, set())
         if tag in BLOCKS:
             self._close({"p"}, BLOCKS - {"p"})
             self._end_block()
@@ -119,20 +157,31 @@ class Page(HTMLParser):
             self._line.append("\n")
         parent = self._open[-1]
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
-        words = set(re.findall("[a-z]+", " ".join(named.values()).lower()))
         path = _hash(parent[1], tag, named.get("class", ""))
         parent[5] = (parent[5] * 41 + path) % PRIME
         if tag in VOID:
             return
-        aside = tag in ASIDE_TAGS or "hidden" in named or (tag not in WHOLE and bool(words & ASIDE_WORDS))
+        if tag in ("article", "main") and self._around_article is None and -1 not in self._beside:
+            self._around_article = {n for n in self._beside if n}
+        hidden = tag in HIDDEN_TAGS or "hidden" in named
+        aside = tag in ASIDE_TAGS or (tag not in WHOLE and names_aside(" ".join(named.values())))
         aside = aside or (tag == "header" and not any(x[0] in ("article", "main") for x in self._open))
-        self._open.append([tag, path, parent[2] or aside, self._text, self._pieces, 0])
+        aside = aside and self._elements not in self._spared
+        self._beside.append(-1 if hidden else self._elements if aside else 0)
+        if aside and (tag == "form" or tag not in ASIDE_TAGS):
+            self._asides[self._elements] = 0
+        self._open.append([tag, path, parent[2] or hidden or aside, self._text, self._pieces, 0])
 
     def handle_endtag(self, tag: str) -> None:
         self._close({tag}, {"article", "body"} if tag not in ("article", "body", "html") else set())
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
+        if self._open[-1][2]:
+            if -1 not in self._beside:
+                for n in self._asides.keys() & self._beside:
+                    self._asides[n] += len(data.strip())
+        else:
+            self._shown += len(data.strip())
             self._line.append(data)
             if text := " ".join(data.split()):
                 self._within = [x[1] for x in self._open] if self.cut else []
