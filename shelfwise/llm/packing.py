@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,6 +24,9 @@ from shelfwise.llm.words import runs
 #: Text bytes per group: enough documents to fill sequences well, few enough for one task's memory.
 GROUP_BYTES = 6_000_000
 
+#: Pieces of documents returned at a time.
+PIECES = 1024
+
 
 class Rooms:
     """Tournament tree whose leaves are the sequences' free room; each node holds the larger of its two."""
@@ -101,49 +103,92 @@ def pack(lengths: np.ndarray, length: int, least_cut: int = 16) -> list[tuple[in
     return pieces
 
 
+def pick(ids: np.ndarray, counts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the numbered ``words``, one after the other, and how many each has; ``counts`` divides ``ids`` into words."""
+    sizes = counts[words]
+    first = (np.cumsum(counts) - counts)[words]
+    ends = np.cumsum(sizes)
+    return ids[np.repeat(first - ends + sizes, sizes) + np.arange(sizes.sum())], sizes
+
+
 class Encoder:
     """Turns texts into token ids, with every distinct word encoded about once per process.
 
     The tokenizer drops white space, never joins characters across it and ignores case, so texts can be put
-    together from words. It also splits letters from a full stop or comma; parting them first leaves
-    fewer distinct words. At most KEPT words are remembered.
+    together from words. It also splits letters from most marks that follow; parting them first leaves
+    fewer distinct words. About KEPT words are remembered.
     """
 
     KEPT = 200_000
 
+    #: Words encoded as one text, which saves handling each result on its own.
+    JOINED = 1000
+
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-
-    def words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as 32-bit numbers."""
-        new = [w for w in words if w not in self.known]
-        ids = [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-        fresh = dict(zip(new, ids))
-        found = [self.known[w] if w in self.known else fresh[w] for w in words]
-        if len(self.known) < self.KEPT:
-            self.known.update(fresh)
-        return found
+        #: Whether an id is the last of a run of letters.
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.last[i] = token.endswith("</w>")
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.ids, self.counts = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def _one_by_one(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words, and how many each has."""
+        letters = pc.match_substring_regex(words, r"^\p{L}+$").to_numpy(zero_copy_only=False)
+        plain = words.filter(pa.array(letters)).to_pylist()
+        groups = [plain[i : i + self.JOINED] for i in range(0, len(plain), self.JOINED)]
+        parts, counts = [], []
+        for group, ids in zip(groups, self._one_by_one([" ".join(g) for g in groups])):
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) == len(group):
+                parts.append(np.array(ids, np.uint32))
+                counts.append(np.diff(ends, prepend=0))
+            else:  # a few letters turn into a letter and a mark in lower case
+                each = self._one_by_one(group)
+                parts.append(np.array([i for ids in each for i in ids], np.uint32))
+                counts.append(np.array([len(ids) for ids in each], np.int64))
+        each = self._one_by_one(words.filter(pa.array(~letters)).to_pylist())
+        parts.append(np.array([i for ids in each for i in ids], np.uint32))
+        counts.append(np.array([len(ids) for ids in each], np.int64))
+        place = np.empty(len(words), np.int64)
+        place[np.concatenate([np.flatnonzero(letters), np.flatnonzero(~letters)])] = np.arange(len(words))
+        return pick(np.concatenate(parts), np.concatenate(counts), place)
+
+    def words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of distinct words, and how many each has."""
+        if len(self.known) > self.KEPT:
+            self._forget()
+        at = pc.index_in(words, value_set=self.known)
+        new = at.is_null().to_numpy(zero_copy_only=False)
+        places = at.fill_null(0).to_numpy().astype(np.int64)
+        if new.any():
+            fresh = words.filter(pa.array(new))
+            ids, counts = self._encode(fresh)
+            places[new] = len(self.known) + np.arange(len(fresh))
+            self.known = pa.concat_arrays([self.known, fresh])
+            self.ids, self.counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
+        return pick(self.ids, self.counts, places)
 
     def texts(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
         """Ids of each text followed by ``end_id``."""
         for run in runs(texts):
-            parted = pc.replace_substring_regex(run.fill_null(""), r"([A-Za-z])([.,])", r"\1 \2")
+            parted = pc.replace_substring_regex(run.fill_null(""), r"""(\p{L})([.,;:!?)"*#%&$])""", r"\1 \2")
             words = pc.ascii_split_whitespace(parted)
             flat = words.flatten()
             # A special token keeps its case: in capitals it is ordinary text.
             coded = pc.if_else(pc.match_substring(flat, "<|"), flat, pc.ascii_lower(flat)).dictionary_encode()
-            each = self.words(coded.dictionary.to_pylist())
+            ids, sizes = pick(*self.words(coded.dictionary), coded.indices.to_numpy())
             bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
-            at = coded.indices.to_numpy()
-            count = np.fromiter(map(len, each), np.int64, len(each)) // 4
-            every = np.frombuffer(b"".join(each), np.uint32)
-            sizes, first = count[at], (np.cumsum(count) - count)[at]
             ends = np.concatenate([[0], np.cumsum(sizes)])
-            ids = every[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])]
             for a, b in zip(ends[bounds[:-1]].tolist(), ends[bounds[1:]].tolist()):
                 yield np.append(ids[a:b], np.uint32(end_id))
 
@@ -178,25 +223,30 @@ def pack_documents(
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
     groups = max(1, -(-size // GROUP_BYTES))
-    rows = rows.withColumn("packing_group", F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(groups)))
+    rows = rows.withColumn("packing_group", F.pmod(F.xxhash64("key", "text", F.lit(seed)), F.lit(groups)))
     kind = rows.schema["key"].dataType.simpleString()
 
-    def packed(group: tuple, table: pa.Table) -> pa.Table:
+    def packed(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
         # The order within the group must not depend on how rows arrived.
         table = table.take(pc.sort_indices(table, sort_keys=[("key", "ascending"), ("text", "ascending")]))
+        keys = table["key"].combine_chunks()
         ids = [x for chunk in table["text"].chunks for x in encoder(definition.value).texts(chunk, end_id)]
+        del table
         pieces = np.array(pack(np.fromiter(map(len, ids), np.int64, len(ids)), length), np.int64).reshape(-1, 5)
-        data = [ids[d][s : s + n].astype("<u4").tobytes() for d, s, n, _, _ in pieces.tolist()]
-        return pa.table({
-            key: table["key"].take(pa.array(pieces[:, 0])),
-            "start": pieces[:, 1],
-            "length": pieces[:, 2],
-            "ids": pa.array(data, pa.binary()),
-            "ids_crc32": pa.array([zlib.crc32(d) for d in data], pa.int64()),
-            "doc_tokens": pa.array([len(ids[d]) for d in pieces[:, 0].tolist()], pa.int64()),
-            "sequence_id": pieces[:, 3] + (group[0].as_py() << 32),
-            "offset": pieces[:, 4],
-        })
+        for start in range(0, len(pieces), PIECES):
+            part = pieces[start : start + PIECES]
+            data = [ids[d][s : s + n].astype("<u4").tobytes() for d, s, n, _, _ in part.tolist()]
+            yield pa.RecordBatch.from_pydict({
+                key: keys.take(pa.array(part[:, 0])),
+                "start": part[:, 1],
+                "length": part[:, 2],
+                "ids": pa.array(data, pa.binary()),
+                "ids_crc32": pa.array([zlib.crc32(d) for d in data], pa.int64()),
+                "doc_tokens": pa.array([len(ids[d]) for d in part[:, 0].tolist()], pa.int64()),
+                "sequence_id": part[:, 3] + (group[0].as_py() << 32),
+                "offset": part[:, 4],
+            })
 
     return rows.groupBy("packing_group").applyInArrow(
         packed,
