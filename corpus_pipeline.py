@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import language, mixing, packing, similarity
 from shelfwise.llm.queries import tokenizer_file
-from shelfwise.llm.storage import stored, table
+from shelfwise.llm.storage import free_name, stored, table
 
 
 def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,8 +21,8 @@ def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language.learn(docs)
     if not model.masks.any():
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, model, out="_language")
-    return found.where(F.col("_language.score") > 0).drop("_language")
+    out = free_name(docs, "language")
+    return language.identify(docs, model, out=out).where(F.col(out)["score"] > 0).drop(out)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,18 +31,21 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Rows are told apart by a number of their own, as ids can repeat or be missing. It is
     stored with them, so that it stays the same whenever they are read.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = similarity.link_similar(rows, key="_row", width=5, percent=80)
-    members = stored(groups.join(rows.select("_row", "doc_id"), "_row"), "near-copies")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    kept = members.groupBy("component_id").agg(F.min(place)["_row"].alias("kept"), F.count("*").alias("n")).where("n > 1")
-    copies = members.join(kept, "component_id").where("_row <> kept").select("_row")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    row = free_name(docs, "row_number")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    numbered = rows.select(F.col(row).alias("row"), "doc_id", "text")
+    groups = similarity.link_similar(numbered, key="row", width=5, percent=80)
+    members = stored(groups.join(numbered.select("row", "doc_id"), "row"), "near-copies")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    kept = members.groupBy("component_id").agg(F.min(place)["row"].alias("kept"), F.count("*").alias("n")).where("n > 1")
+    copies = members.join(kept, "component_id").where("row <> kept").select(F.col("row").alias(row))
+    return rows.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source at its target weight: some documents go, some come twice, a few are cut."""
-    return mixing.taken_documents(mixing.mix(docs, out="_mix"), out="_mix")
+    out = free_name(docs, "mix")
+    return mixing.taken_documents(mixing.mix(docs, out=out), out=out)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
