@@ -2,9 +2,9 @@
 
 Every source gets a target in words. Sainte-Laguë's rule turns the targets
 into whole blocks: a source's blocks are claimed at its target divided by
-1/2, 3/2, 5/2, ... blocks, and the highest quotients win. Cutting that order
-into equal runs gives each output shard a whole number of blocks per source,
-in the same proportions as the whole. The blocks themselves are picked from
+1/2, 3/2, 5/2, ..., and the highest quotients win. The shards share the blocks in
+that order, so each gets a quota of whole blocks per source, in the same
+proportions as the whole. The blocks that fill the quotas are picked from
 the source's documents in a seeded random order.
 """
 
@@ -47,6 +47,32 @@ def targets(sizes: dict[str | None, int], weights: Sequence[float] = (5, 2, 1),
     return result
 
 
+def apportion(wanted: Sequence[float], blocks: int) -> list[int]:
+    """Divide ``blocks`` by Sainte-Laguë's rule; ties go to the earlier source."""
+    if not sum(wanted):
+        return [0] * len(wanted)
+    # The number of quotients above a limit is known at once, so only the last few blocks are dealt one by one.
+    claimed = lambda limit: [int(w / limit + 0.5) for w in wanted]
+    low, high = sum(wanted) / (blocks + len(wanted)) / 2, 2.0 * sum(wanted) + 1
+    for _ in range(100):
+        middle = (low + high) / 2
+        low, high = (low, middle) if sum(claimed(middle)) <= blocks else (middle, high)
+    given = claimed(high)
+    while sum(given) < blocks:
+        best = max(range(len(wanted)), key=lambda i: (wanted[i] / (given[i] + 0.5), -i))
+        given[best] += 1
+    return given
+
+
+def shard_quotas(wanted: Sequence[float], blocks: int, shards: int) -> list[list[int]]:
+    """Blocks of each source (row) up to the end of each shard.
+
+    More blocks never take one from a source under this rule, so the shards' shares are
+    what each adds to those before it.
+    """
+    return [list(row) for row in zip(*(apportion(wanted, blocks * (k + 1) // shards) for k in range(shards)))]
+
+
 def mix(
     docs: DataFrame,
     text: str = "text",
@@ -65,8 +91,8 @@ def mix(
     ``size`` counts the document's words (null text: 0), ``source_size`` and
     ``target`` those of its source. The mix takes the whole document ``passes``
     times and once more the word ranges ``[from_a, to_a)`` and ``[from_b,
-    to_b)``, which are empty for most; ``taken`` is the sum. ``shard`` is the output
-    shard of the document's first block. A source's taken words differ from its
+    to_b)``, which are empty for most; ``taken`` is the sum. ``shards`` has the output
+    shard of each of these, in that order, by the first block it touches; it keeps to the shards' quotas. A source's taken words differ from its
     target by less than two blocks. Documents without words are taken zero
     times. Totals per source (one row each) go through the driver. A column
     called ``out`` is replaced, all others stay.
@@ -75,14 +101,15 @@ def mix(
     m = lambda name: F.col(out)[name]
     sized = docs.withColumn(out, F.struct(F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.col(source).alias("of")))
     sizes = {r["of"]: r["n"] for r in sized.groupBy(m("of").alias("of")).agg(F.sum(m("size")).alias("n")).collect()}
+    wanted = targets(sizes, weights, share, repeats)
+    quotas = shard_quotas(list(wanted.values()), round(sum(wanted.values()) / block_words), shards)
     plan = []
-    for name, target in targets(sizes, weights, share, repeats).items():
-        size = sizes[name]
-        blocks = -(-size // block_words)
-        # The j-th block (from 0) is claimed with the quotient target / (j + 1/2); those of at least one block are granted.
-        granted = repeats * blocks if target >= repeats * size else min(repeats * blocks, int(target / block_words + 0.5))
-        plan.append((name, size, target, blocks, granted, max(1, round(size / BUCKET_WORDS))))
-    sources = spark.createDataFrame(plan, "of string, source_size long, target double, blocks long, granted long, buckets long")
+    for (name, target), ends in zip(wanted.items(), quotas):
+        blocks = -(-sizes[name] // block_words)
+        # The last block of a source is mostly shorter, so one that is taken whole may need one more than its words suggest.
+        granted = repeats * blocks if target >= repeats * sizes[name] else min(repeats * blocks, ends[-1])
+        plan.append((name, sizes[name], target, blocks, granted, max(1, round(sizes[name] / BUCKET_WORDS)), ends))
+    sources = spark.createDataFrame(plan, "of string, source_size long, target double, blocks long, granted long, buckets long, quotas array<long>")
     sources = sources.select("of", F.struct(*sources.columns[1:]).alias("plan"))
 
     def with_plan(rows: DataFrame, temporary: str) -> DataFrame:
@@ -108,11 +135,22 @@ def mix(
     first = F.when(plan_["blocks"] > 0, F.pmod(F.xxhash64(m("of"), F.lit(seed)), plan_["blocks"])).otherwise(0)
     end = first + rest
     clip = lambda edge: F.greatest(F.lit(0), F.least(size, edge - start)).cast("long")
+    ranges = {
+        "from_a": clip(first * block_words), "to_a": clip(F.least(end, plan_["blocks"]) * block_words),
+        "from_b": F.lit(0).cast("long"), "to_b": F.when(end > plan_["blocks"], clip((end - plan_["blocks"]) * block_words)).otherwise(F.lit(0)).cast("long"),
+    }
+
+    def shard(turn, offset):
+        """The shard whose quota the block ``offset`` words into the document fills, the ring being gone around ``turn`` times."""
+        place = turn * plan_["blocks"] + F.pmod(F.floor((start + offset) / block_words) - first, plan_["blocks"])
+        return F.least(F.lit(shards - 1), F.size(F.filter(plan_["quotas"], lambda filled: filled <= place)))
+
+    whole_turns = F.filter(F.sequence(F.lit(0), F.lit(repeats)), lambda turn: (turn < passes) & (size > 0))
+    part = lambda x: F.when(ranges[f"to_{x}"] > ranges[f"from_{x}"], shard(passes, ranges[f"from_{x}"]))
     result = F.struct(
         size.alias("size"), plan_["source_size"].alias("source_size"), plan_["target"].alias("target"), passes.cast("long").alias("passes"),
-        clip(first * block_words).alias("from_a"), clip(F.least(end, plan_["blocks"]) * block_words).alias("to_a"),
-        F.lit(0).cast("long").alias("from_b"), F.when(end > plan_["blocks"], clip((end - plan_["blocks"]) * block_words)).otherwise(F.lit(0)).cast("long").alias("to_b"),
-        F.when(plan_["granted"] > 0, F.least(F.lit(shards - 1), F.floor((F.pmod(F.floor(start / block_words) - first, F.greatest(plan_["blocks"], F.lit(1))) + 0.5) * shards / plan_["granted"]))).cast("int").alias("shard"),
+        *[value.alias(name) for name, value in ranges.items()],
+        F.concat(F.transform(whole_turns, lambda turn: shard(turn, F.lit(0))), F.array_compact(F.array(part("a"), part("b")))).alias("shards"),
     )
     rows = rows.withColumn(out, result)
     taken = m("size") * m("passes") + m("to_a") - m("from_a") + m("to_b") - m("from_b")
@@ -120,23 +158,25 @@ def mix(
     return rows.drop(p, f"{out}_of", f"{out}_bucket", f"{out}_before")
 
 
-def taken_documents(mixed: DataFrame, text: str = "text", out: str = "mix") -> DataFrame:
+def taken_documents(mixed: DataFrame, text: str = "text", out: str = "mix", shard: str | None = None) -> DataFrame:
     """The documents a mix consists of, without its column ``out``.
 
     A document comes once per pass with its whole text, and once more for each
     range taken besides. A range that is only part of a document has its words
-    joined by single spaces.
+    joined by single spaces. ``shard`` names a column for the output shard, if wanted.
     """
     m, whole = F.col(out), F.col(text)
     words = F.regexp_extract_all(whole, F.lit(WORD), F.lit(0))
 
     def part(start, end):
         cut = F.array_join(F.slice(words, (start + 1).cast("int"), (end - start).cast("int")), " ")
-        return F.when(end - start == m["size"], whole).when(end > start, cut)
+        return F.when(end > start, F.when(end - start == m["size"], whole).otherwise(cut))
 
     parts = F.concat(
         F.array_repeat(whole, F.when(m["size"] > 0, m["passes"]).otherwise(0).cast("int")),
         F.array_compact(F.array(part(m["from_a"], m["to_a"]), part(m["from_b"], m["to_b"]))),
     )
-    columns = [c for c in mixed.columns if c != out]
-    return mixed.withColumn(text, F.explode(parts)).select(*columns)
+    kept = [c for c in mixed.columns if c not in (out, text)]
+    taken = mixed.select(*kept, F.explode(F.arrays_zip(parts.alias("text"), m["shards"].alias("shard"))).alias(out))
+    columns = [m["text"].alias(c) if c == text else F.col(c) for c in mixed.columns if c != out]
+    return taken.select(*columns, *([m["shard"].alias(shard)] if shard else []))

@@ -89,6 +89,26 @@ def test_targets_stop_at_twice_the_source():
     assert mixing.targets({"a": 100, "b": 10_000, None: 0}) == {"a": 200.0, "b": 14950.0, None: 0.0}
 
 
+def test_blocks_go_to_the_highest_quotients():
+    rng = random.Random(12)
+    for _ in range(200):
+        wanted = [rng.choice((0, 1, 1, 5, rng.random() * 1000)) for _ in range(rng.randrange(1, 7))]
+        blocks, given = rng.randrange(0, 90), [0] * len(wanted)
+        for _ in range(blocks if sum(wanted) else 0):
+            given[max(range(len(wanted)), key=lambda i: (wanted[i] / (given[i] + 0.5), -i))] += 1
+        assert mixing.apportion(wanted, blocks) == given
+
+
+def test_every_shard_gets_its_quota(spark):
+    rows = [(i, "w " * 8, "abc"[i % 3]) for i in range(3000)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_words=8, shards=10)
+    taken = mixing.taken_documents(mixed, shard="shard").groupBy("source", "shard").count().collect()
+    found = {(r["source"], r["shard"]): r["count"] for r in taken}
+    wanted = mixing.targets({s: 8000 for s in "abc"})
+    for source, ends in zip("abc", mixing.shard_quotas(list(wanted.values()), 4500, 10)):
+        assert [found[source, k] for k in range(10)] == np.diff(ends, prepend=0).tolist()
+
+
 def test_packed_pieces_put_documents_together_again(docs):
     from tokenizers import Tokenizer
 
