@@ -2,8 +2,9 @@
 
 Two small codebooks, one for each half of the vectors, form a grid of cells. A
 vector is filed in the cell of its two nearest codewords and looks for near
-copies in the nearest cells, in order of the summed distance of their codewords, until
-the target recall is reached. Whatever it meets there is verified exactly.
+copies in the nearest cells: a multi-sequence traversal walks both lists of codewords, sorted by distance,
+and visits one cell after the other in order of their sum, until the target recall is
+reached. Whatever is met there is verified exactly.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,13 +44,30 @@ class Grid:
         return result[0], result[1]
 
     def visits(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's own cell, and for every cell whether the vector visits it.
+        """The cells that vectors visit, nearest first, as the places of the vectors and the cells' numbers.
 
-        Cells are taken in order of their cost, the sum of both halves' costs, up to ``slack``.
+        The first entries are the vectors' own cells, in order. Each line of the grid offers its nearest cell
+        not yet visited, and the cheapest offer is taken while it costs no more than ``slack``.
         """
-        a, b = self.costs(vectors)
-        cost = (a[:, :, None] + b[:, None, :]).reshape(len(vectors), -1)
-        return cost.argmin(axis=1), cost <= self.slack
+        costs = self.costs(vectors)
+        near, far = (np.argsort(c, axis=1) for c in costs)
+        down, across = (np.take_along_axis(c, o, axis=1) for c, o in zip(costs, (near, far)))
+        down = down[:, : int((down <= self.slack).sum(axis=1).max(initial=1))]
+        across = np.pad(across, ((0, 0), (0, 1)), constant_values=np.inf)
+        offers, taken, at = down.copy(), np.zeros(down.shape, np.int64), np.arange(len(vectors))
+        places, cells = [], []
+        while len(at):
+            line, each = offers.argmin(axis=1), np.arange(len(at))
+            going = offers[each, line] <= self.slack
+            if not going.all():
+                offers, taken, at, line = offers[going], taken[going], at[going], line[going]
+                each = np.arange(len(at))
+            column = taken[each, line]
+            places.append(at)
+            cells.append(near[at, line] * costs[1].shape[1] + far[at, column])
+            taken[each, line] += 1
+            offers[each, line] = down[at, line] + across[at, column + 1]
+        return np.concatenate([*places, at]), np.concatenate([*cells, at])
 
 
 def codewords(vectors: np.ndarray, count: int, rng: np.random.Generator, steps: int = 8) -> np.ndarray:
@@ -90,7 +109,7 @@ def link_vectors(
     key: str = "vec_id",
     vector: str = "embedding",
     label: str = "label",
-    recall: float = 0.99,
+    recall: float = 0.999,
     sample: int = 20_000,
     per_cell: int = 64,
 ) -> DataFrame:
@@ -99,14 +118,15 @@ def link_vectors(
     Returns ``(key, n_links, component_id, kept)`` for every row: how many other rows are
     linked with it, the smallest integer key reachable over links, and whether that is its own.
     Vectors that are null, zero or hold null or non-finite components, and rows without a label,
-    are linked with nothing; vectors of different lengths do not meet. No pair below the limit is linked.
+    or a key are linked with nothing; vectors of different lengths do not meet. Rows that share a key are one
+    node: their links add up, and they are not linked with each other. No pair below the limit is linked.
     About ``recall`` of the pairs right at the limit are found, and more of the closer ones.
     Codebooks are fitted on at most about ``sample`` vectors; every vector is indexed.
     """
     spark = vectors.sparkSession
     some = F.exists(F.col(vector), lambda x: x != 0)
     every = vectors.select(F.col(key).cast("long").alias("id"), F.col(label).alias("label"), F.transform(F.col(vector), lambda x: x.cast("double")).alias("v"), (finite(F.col(vector)) & F.coalesce(some, F.lit(False))).alias("valid"))
-    usable = every.where("valid and label is not null and size(v) > 1").select("id", "label", "v", F.size("v").alias("d"))
+    usable = every.where("valid and label is not null and id is not null").select("id", "label", "v", F.size("v").alias("d"))
     empty = every.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     sizes = {r["d"]: r["n"] for r in usable.groupBy("d").agg(F.count("*").alias("n")).collect()}
     if not sizes:
@@ -126,22 +146,24 @@ def link_vectors(
                 rows = batch.filter(pa.array(batch["d"].to_numpy() == d))
                 for start in range(0, len(rows), 2048):
                     part = rows.slice(start, 2048)
-                    cell, visits = shared.value[d].visits(unit(matrix(part["v"])))
-                    width = len(shared.value[d].halves[1])
-                    lines = visits.reshape(len(part), -1, width).any(axis=2)
-                    columns = [
-                        *part.columns, pa.array(cell.astype(np.int32)), pa.array((cell // width).astype(np.int32)),
-                        pa.array([np.flatnonzero(line).astype(np.int32) for line in lines], pa.list_(pa.int32())),
-                        pa.array([p.tobytes() for p in np.packbits(visits, axis=1)], pa.binary()),
-                    ]
-                    yield pa.RecordBatch.from_arrays(columns, ["id", "label", "v", "d", "cell", "line", "lines", "visits"])
+                    places, cells = shared.value[d].visits(unit(matrix(part["v"])))
+                    own, width = cells[: len(part)], len(shared.value[d].halves[1])
+                    # Of two cells the lower one's vectors look into the other, so no pair is met twice.
+                    ahead = cells >= own[places]
+                    order = np.lexsort((cells[ahead], places[ahead]))
+                    places, cells = places[ahead][order], cells[ahead][order]
+                    bounds = np.searchsorted(places, np.arange(len(part) + 1)).astype(np.int32)
+                    columns = [*part.columns, pa.array(own), pa.array(own // width), pa.ListArray.from_arrays(bounds, cells)]
+                    yield pa.RecordBatch.from_arrays(columns, ["id", "label", "v", "d", "cell", "line", "visits"])
 
     kind = usable.schema["label"].dataType.simpleString()
-    filed = stored(usable.mapInArrow(file, f"id long, label {kind}, v array<double>, d int, cell int, line int, lines array<int>, visits binary"), "filed-vectors")
+    filed = stored(usable.mapInArrow(file, f"id long, label {kind}, v array<double>, d int, cell long, line long, visits array<long>"), "filed-vectors")
 
     place = ["label", "d", "line"]
-    looking = filed.withColumn("line", F.explode("lines")).drop("lines").withColumn("looks", F.lit(True))
-    resident = filed.drop("lines").withColumn("looks", F.lit(False))
+    widths = F.create_map(*[F.lit(x) for d, grid in grids.items() for x in (d, len(grid.halves[1]))])
+    lines = F.array_distinct(F.transform("visits", lambda c: F.floor(c / widths[F.col("d")])))
+    looking = filed.withColumn("line", F.explode(lines)).withColumn("looks", F.lit(True))
+    resident = filed.withColumn("visits", F.lit(None).cast("array<long>")).withColumn("looks", F.lit(False))
     counts = looking.groupBy(*place).agg(F.ceil(F.count("*") / LOOKING).cast("int").alias("down"))
     counts = counts.join(resident.groupBy(*place).agg(F.ceil(F.count("*") / FILED).cast("int").alias("across")), place)
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
@@ -152,19 +174,17 @@ def link_vectors(
     def meet(_: tuple, rows: pa.Table) -> pa.Table:
         looks = rows["looks"].to_numpy()
         asks, here = (rows.filter(pa.array(m)) for m in (looks, ~looks))
-        (u, ids, cells, sees), (v, their_ids, their_cells, they_see) = (
-            (unit(matrix(t["v"])), t["id"].to_numpy(), t["cell"].to_numpy(), np.unpackbits(np.frombuffer(b"".join(t["visits"].to_pylist()), np.uint8).reshape(len(t), -1), axis=1).astype(bool))
-            for t in (asks, here)
-        )
+        (u, ids, cells), (v, their_ids, their_cells) = ((unit(matrix(t["v"])), t["id"].to_numpy(), t["cell"].to_numpy()) for t in (asks, here))
+        visitor = np.repeat(np.arange(len(asks)), pc.list_value_length(asks["visits"]).to_numpy())
+        visited = pc.list_flatten(asks["visits"]).to_numpy()
+        order = np.argsort(visited, kind="stable")
+        visitor, visited = visitor[order], visited[order]
         a, b = [], []
         for cell in np.unique(their_cells).tolist():
-            r, q = np.flatnonzero(their_cells == cell), np.flatnonzero(sees[:, cell])
+            r, q = np.flatnonzero(their_cells == cell), visitor[slice(*np.searchsorted(visited, [cell, cell + 1]))]
             i, j = np.nonzero(u[q] @ v[r].T >= least_cosine)
             i, j = q[i], r[j]
-            # Where both see each other's cell the pair comes up twice; it counts where the larger one looks.
-            twice = they_see[j, cells[i]]
-            first = (cells[i] > cell) | ((cells[i] == cell) & (ids[i] > their_ids[j]))
-            keep = (ids[i] != their_ids[j]) & (~twice | first)
+            keep = np.where(cells[i] == cell, ids[i] > their_ids[j], ids[i] != their_ids[j])
             a.append(ids[i[keep]])
             b.append(their_ids[j[keep]])
         names, at = np.unique(np.concatenate([*a, *b]) if a else np.zeros(0, np.int64), return_inverse=True)
@@ -178,4 +198,4 @@ def link_vectors(
     groups = components(found.select(F.col("id").alias("a"), F.col("low").alias("b")))
     result = every.select("id").join(links, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
     component = F.coalesce("component", "id")
-    return result.select(F.col("id").alias(key), F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("id")).alias("kept"))
+    return result.select(F.col("id").alias(key), F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))

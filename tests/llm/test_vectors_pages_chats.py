@@ -41,6 +41,26 @@ def test_vector_links(vectors):
     assert rows[907]["component_id"] == rows[3]["component_id"]
 
 
+def test_cells_are_visited_nearest_first():
+    rng = np.random.default_rng(4)
+    vectors = neighbours.unit(rng.normal(size=(300, 8)))
+    grid = neighbours.fit(vectors, 7, 0.93, 0.99)
+    a, b = grid.costs(vectors)
+    costs = (a[:, :, None] + b[:, None, :]).reshape(300, -1)
+    places, cells = grid.visits(vectors)
+    assert (cells[:300] == costs.argmin(axis=1)).all()
+    for i in range(300):
+        seen = cells[places == i]
+        assert (np.diff(costs[i, seen]) >= 0).all()
+        assert sorted(seen) == np.flatnonzero(costs[i] <= grid.slack).tolist()
+
+
+def test_vectors_without_a_key_and_with_one_component(spark):
+    rows = [(None, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, [5.0], 1), (4, [2.0], 1), (5, [-2.0], 1)]
+    found = neighbours.link_vectors(spark.createDataFrame(rows, VECTORS)).collect()
+    assert {tuple(r) for r in found} == {(None, 0, None, True), (1, 1, 1, True), (2, 1, 1, False), (3, 1, 3, True), (4, 1, 3, False), (5, 0, 5, True)}
+
+
 def _links(usable, cosine):
     return {i: sum(i != j and l == m and len(a) == len(b) and cosine(a, b) >= 0.93 for j, b, m in usable) for i, a, l in usable}
 
