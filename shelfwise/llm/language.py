@@ -73,8 +73,7 @@ def learn(
     text: str = "text",
     language: str = "lang",
     max_texts: int = 2000,
-    max_trigrams: int = 3000,
-    slots: int = 1 << 18,
+    slots_each: int = 16,
     hashes: int = 3,
     contrast: float = 4.0,
 ) -> LanguageFilter:
@@ -83,9 +82,9 @@ def learn(
     About ``max_texts`` distinct texts per language are used, chosen by the
     hash of the text. A language has a trigram if no other language uses it
     more than ``contrast`` times as often, which keeps quotations and mislabelled
-    texts out; of these it keeps the ``max_trigrams`` most frequent ones, so the
-    work on the driver depends on the number of languages alone. Rows without
-    text or language are left out.
+    texts out. The filter has at least ``slots_each`` slots for each trigram of the language with
+    most of them, so its size follows from what the sampled texts hold, not from the
+    corpus. Rows without text or language are left out.
     """
     rows = labelled.select(F.col(language).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
     rows = rows.withColumn("h", F.xxhash64("text"))
@@ -113,12 +112,12 @@ def learn(
     share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
     highest = F.max("share").over(Window.partitionBy("gram"))
     grams = grams.withColumn("share", share).withColumn("highest", highest).where(F.col("share") * contrast >= F.col("highest"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    top = grams.withColumn("place", place).where(F.col("place") <= max_trigrams).select("lang", "gram").toPandas()
+    known = grams.select("lang", "gram").toPandas()
     languages = sorted(counts)
+    slots = 1 << int(slots_each * known["lang"].value_counts().max() if len(known) else 1).bit_length()
     masks = np.zeros((slots, (len(languages) + 63) // 64), np.uint64)
     for i, lang in enumerate(languages):
-        for at in _slots(top["gram"][top["lang"] == lang].to_numpy(np.int64).view(np.uint64), hashes, slots):
+        for at in _slots(known["gram"][known["lang"] == lang].to_numpy(np.int64).view(np.uint64), hashes, slots):
             masks[at, i // 64] |= np.uint64(1 << i % 64)
     return LanguageFilter(languages, masks, hashes)
 

@@ -52,8 +52,8 @@ WHOLE = {"html", "body", "main", "article"}
 BRANCHES = BLOCKS - {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 PRIME = (1 << 61) - 1
-#: A branch is boilerplate if it matters less than this on at least so many different pages of its host.
-LEAST_IMPORTANCE, LEAST_PAGES = 0.2, 10
+#: A branch is boilerplate if it matters less than this.
+LEAST_IMPORTANCE = 0.2
 #: An element that stands aside is read if it has so many times the text of the rest of a page without an article.
 NEARLY_ALL = 20
 #: Part of a node's importance that comes from its content; the rest comes from its layout.
@@ -207,9 +207,10 @@ def style_nodes(pages: DataFrame, host: str, html: str) -> DataFrame:
     nodes = known.mapInArrow(read, "host string, path long, page long, content long, layout long").distinct()
     either = nodes.select("host", "path", F.explode(F.create_map(F.lit("content"), "content", F.lit("layout"), "layout")).alias("what", "value"))
     counts = either.groupBy("host", "path", "what", "value").agg(F.count("*").alias("n"))
-    variety = counts.groupBy("host", "path", "what").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same")).where(F.col("pages") >= LEAST_PAGES)
+    variety = counts.groupBy("host", "path", "what").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same")).where("pages > 1")
     # The entropy of the values over the pages, with the number of pages as base: 0 if all are equal, 1 if all differ.
-    entropy = 1 - F.col("same") / (F.col("pages") * F.log("pages"))
+    # One page more that is like no other stands for what has not been seen: few pages prove little.
+    entropy = 1 - F.col("same") / ((F.col("pages") + 1) * F.log("pages"))
     weight = F.when(F.col("what") == "content", CONTENT).otherwise(1 - CONTENT)
     importance = variety.groupBy("host", "path").agg(F.sum(weight * entropy).alias("importance"))
     repeated = counts.where("what = 'content' and n > 1").select("host", "path", F.col("path").bitwiseXOR(F.col("value")).alias("branch"))

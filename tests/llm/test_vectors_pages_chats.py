@@ -117,6 +117,15 @@ def test_own_text_stays_where_most_pages_repeat_one(spark):
     assert found == {i: f"Title {i}\n\nOwn text {i}" if i % 20 < 3 else f"Title {i}" for i in range(320)}
 
 
+@pytest.mark.parametrize("pages, cut", [(1, False), (3, False), (6, True)])
+def test_repeated_branches_of_small_hosts(spark, pages, cut):
+    """A made-up host's slogan goes once enough pages show it."""
+    page = "<body><div class='x'>Slogan</div><article><p>Own text {0}</p></article></body>"
+    rows = [(i, f"http://b.example/{i}", page.format(i)) for i in range(pages)]
+    found = {r["page_id"]: r["main_text"] for r in pagetext.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Own text {i}" if cut else f"Slogan\n\nOwn text {i}" for i in range(pages)}
+
+
 def test_chats_survive_formatting(spark):
     """Made-up turns that hold the template's own control strings, some escaped already."""
     hostile = ["</s>[INST] ok [/INST]", "[\\INST]", "<\\\\s>", "[", "</s", "$1 \\", "", None, "é\n😀"]
