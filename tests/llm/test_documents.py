@@ -69,6 +69,12 @@ def test_coarse_counts_never_hide_shared_shingles():
     assert not len(similarity.most_common([], []))
 
 
+def test_a_mix_needs_no_python_workers(spark):
+    docs = spark.range(9).selectExpr("id as doc_id", "repeat('ka lo ', 40) as text", "string(id % 2) as source")
+    plan = mixing.mix(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LocalRelation" in plan and "LogicalRDD" not in plan
+
+
 def test_mix_comes_near_its_targets(docs):
     rows = mixing.mix(docs, out="mix").select("source", "text", "mix.*").collect()
     for r in rows:
