@@ -93,3 +93,18 @@ def test_checks_scan_each_table_once(spark, small):
     plan = plan_text(quality.checked_keys(SupplyChain(spark, small), staged, [], rules))
     scans = re.findall(r"Location: .*/(raw_\w+)\.parquet", plan)
     assert sorted(scans) == sorted(set(scans)) and len(scans) == 7
+
+
+def test_marts_read_each_fact_table_once(spark, small, scratch):
+    model = SupplyChain(spark, small)
+    model.materialize(scratch, levels=SupplyChain.MART_LEVELS)
+    for name in ("fct_product_stockouts", "fct_supplier_performance", "fct_regional_sales_demand", "fct_warehouse_efficiency"):
+        plan = plan_text(getattr(model, name))
+        for source in ("raw_shipments", "raw_inventory", "raw_store_sales"):
+            assert source not in plan
+
+
+def test_rows_of_a_key_are_sorted_by_its_hash_first(spark, small):
+    plan = plan_text(jobs.dedup_sales(spark, small))
+    assert "xxhash64(transaction_id" in plan
+    assert "WindowGroupLimit" in plan
