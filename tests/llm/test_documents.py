@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -196,3 +198,25 @@ def test_more_training_text_improves_held_out_scores(spark, data_root):
     held_out = F.col("doc_id") % 10 == 0
     score = lambda training: scoring.score_texts(docs, ~held_out & training).where("doc_id % 10 = 0").agg(F.sum("score")).first()[0]
     assert score(F.col("doc_id") % 10 == 1) < score(F.col("doc_id") % 10 < 4) < score(F.lit(True))
+
+
+def test_fitting_weights_needs_less_memory_than_the_predictions():
+    rng = np.random.default_rng(3)
+    found, kind = rng.random((1_000_000, 6)), rng.integers(0, mixmodel.WORD_SHAPE[0], 1_000_000)
+    tracemalloc.start()
+    fitted = mixmodel.fit(found, kind, mixmodel.WORD_SHAPE)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert round(fitted.sum()) == len(found)
+    assert peak < found.nbytes
+
+
+def test_slices_of_a_group_name_the_same_sequences(docs, monkeypatch):
+    texts = pa.array([r["text"] for r in docs.collect()], pa.string())
+    whole = scoring.Group(texts)
+    monkeypatch.setattr(scoring, "SLICE", 1000)
+    sliced = scoring.Group(texts)
+    assert len(sliced.slices) > len(whole.slices) == 1
+    assert sliced.names.tolist() == whole.names.tolist() and sliced.sizes.tolist() == whole.sizes.tolist()
+    names = lambda group: np.concatenate([group.names[at][where] for at, where in group.places], axis=1)
+    assert (names(sliced) == names(whole)).all()
