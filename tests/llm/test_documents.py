@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.llm import language, mixing, mixmodel, packing, scoring, similarity
+from shelfwise.llm import language, mixing, mixmodel, packing, scoring, similarity, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, mix string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ren", "tu") for b in ("", "da", "s", "vor", "ne")]
@@ -220,3 +220,28 @@ def test_slices_of_a_group_name_the_same_sequences(docs, monkeypatch):
     assert sliced.names.tolist() == whole.names.tolist() and sliced.sizes.tolist() == whole.sizes.tolist()
     names = lambda group: np.concatenate([group.names[at][where] for at, where in group.places], axis=1)
     assert (names(sliced) == names(whole)).all()
+
+
+def test_packed_numbers_come_back_and_take_little_room():
+    rng = np.random.default_rng(4)
+    counts = np.where(rng.random(100_000) < 0.95, 1, rng.integers(0, 200, 100_000)).astype(np.uint64)
+    assert len(scoring.pack(counts)) < len(counts) / 3
+    for values in (counts, counts[:0], np.array([0, 2**63], np.uint64)):
+        assert scoring.unpack(scoring.pack(values)).tolist() == values.tolist()
+
+
+@pytest.mark.parametrize("most", [60, 1 << 62])
+def test_equal_keys_get_one_number(most):
+    keys = np.random.default_rng(6).integers(0, 60, 1000)
+    numbers, first = words.numbered(keys, most)
+    assert (keys[first][numbers] == keys).all() and len(first) == len(set(keys.tolist()))
+    assert all(keys[:at].tolist().count(keys[at]) == 0 for at in first)
+    assert [len(part) for part in words.numbered(keys[:0], most)] == [0, 0]
+
+
+def test_names_are_found_in_a_sorted_table():
+    rng = np.random.default_rng(8)
+    table = np.append(np.unique(rng.integers(0, 1 << 48, 5000)), 1 << 48).astype(np.uint64)
+    names = np.concatenate([table[:-1], rng.integers(0, 1 << 48, 5000).astype(np.uint64)])
+    assert (words.finder(table)(names) == np.searchsorted(table, names)).all()
+    assert words.finder(table[-1:])(names).tolist() == [0] * len(names)
