@@ -108,3 +108,26 @@ def test_rows_of_a_key_are_sorted_by_its_hash_first(spark, small):
     plan = plan_text(jobs.dedup_sales(spark, small))
     assert "xxhash64(transaction_id" in plan
     assert "WindowGroupLimit" in plan
+
+
+def test_checks_keep_only_keys_that_relationships_compare(spark):
+    sales = spark.createDataFrame(
+        [("x1", "P1"), ("x1", "P9"), ("x2", ""), ("x3", None), (None, "P9"), (None, "P9")], "transaction_id string, product_id string"
+    )
+    products = spark.createDataFrame([("P1",), ("P1",), (None,)], "product_id string")
+    model = SupplyChain(spark, None)
+    model.use("dedup_sales", sales)
+    model.use("dim_products", products)
+    unique = [("dedup_sales", "transaction_id"), ("dim_products", "product_id")]
+    rules = {"dedup_sales": ["transaction_id"]}, unique, [("dedup_sales", "product_id", "dim_products")]
+    kept = {(r["model"], r["column_name"], r["key"], r["rows"], r["repeated"]) for r in quality.checked_keys(model, *rules).collect()}
+    assert kept == {
+        ("dedup_sales", "transaction_id", "", 4, 1), ("dedup_sales", "transaction_id", None, 2, 0),
+        ("dedup_sales", "product_id", "P1", 1, 0), ("dedup_sales", "product_id", "P9", 3, 1),
+        ("dedup_sales", "product_id", "", 1, 0), ("dedup_sales", "product_id", None, 1, 0),
+        ("dim_products", "product_id", "P1", 2, 1), ("dim_products", "product_id", None, 1, 0),
+    }
+    found = quality._failures(model, *rules)
+    assert found["not_null", "dedup_sales", "transaction_id", None] == 2
+    assert found["unique", "dedup_sales", "transaction_id", None] == found["unique", "dim_products", "product_id", None] == 1
+    assert found["relationships", "dedup_sales", "product_id", "dim_products"] == 4
