@@ -131,3 +131,15 @@ def test_checks_keep_only_keys_that_relationships_compare(spark):
     assert found["not_null", "dedup_sales", "transaction_id", None] == 2
     assert found["unique", "dedup_sales", "transaction_id", None] == found["unique", "dim_products", "product_id", None] == 1
     assert found["relationships", "dedup_sales", "product_id", "dim_products"] == 4
+
+
+@pytest.mark.parametrize(("bounds", "scans"), [("half_open", 1), ("closed", 2)])
+def test_deduplicated_facts_are_checked_with_their_enriched_rows(spark, small, scratch, bounds, scans):
+    model = SupplyChain(spark, small, bounds=bounds)
+    model.materialize(scratch, levels=(("dedup_sales",),))
+    unique = [("int_dedup_store_sales", "transaction_id")]
+    rules = [("int_store_sales_enriched", "store_id", "dim_stores")]
+    counts = quality.checked_keys(model, {"int_dedup_store_sales": ["transaction_id"]}, unique, rules)
+    assert len(re.findall(r"Location: .*/dedup_sales\]", plan_text(counts))) == scans
+    rows = {m: n for m, n in counts.groupBy("model").sum("rows").collect()}
+    assert rows["int_dedup_store_sales"] == rows["int_store_sales_enriched"] == model.dedup_sales.count()
