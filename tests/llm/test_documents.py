@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import tracemalloc
 import zlib
 from collections import Counter
@@ -245,3 +246,25 @@ def test_names_are_found_in_a_sorted_table():
     names = np.concatenate([table[:-1], rng.integers(0, 1 << 48, 5000).astype(np.uint64)])
     assert (words.finder(table)(names) == np.searchsorted(table, names)).all()
     assert words.finder(table[-1:])(names).tolist() == [0] * len(names)
+
+
+def test_scoring_shuffles_texts_and_answers_once(spark, monkeypatch):
+    frames = {}
+    monkeypatch.setattr(scoring, "stored", lambda df, name: frames.setdefault(name, df))
+    texts = ["The sun rose over the sea", "the sun set", None, "", "\n", "the sun set"]
+    docs = spark.createDataFrame([(i % 5, t) for i, t in enumerate(texts)] + [(None, "the sea")], "doc_id long, text string")
+    scoring.score_texts(docs, F.col("doc_id") != 1)
+    scored = frames["text-scores"]
+    found = sorted((r["key"] is None, r["key"] or 0, r["n_tokens"], r["training"]) for r in scored.collect())
+    assert found == [(False, 0, 4, True), (False, 0, 7, True), (False, 1, 4, False), (False, 2, 1, True), (False, 3, 1, True), (False, 4, 1, True), (True, 0, 3, False)]
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    # A plan may print a subquery twice.
+    reused = Counter(kind for _, kind in set(re.findall(r"ReusedExchange \[(run#\w+), (key|part)", plan)))
+    assert reused == {"key": 2, "part": 1}
+
+
+def test_each_group_asks_for_the_first_range_of_names():
+    names = np.array([(1 << 48) - 2], np.uint64)
+    asked = scoring.requests(7, names, np.array([5]), 4)
+    assert asked["part"].to_pylist() == [0, 3]
+    assert [scoring.unpack(a).tolist() for a in asked["amounts"].to_pylist()] == [[], [5]]
